@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import chats as chat_plans
+from ledgerlens.plans import ledger, production, reports, validation
 from ledgerlens.plans import messages as msg_plans
 from ledgerlens.sources import Tables
 
@@ -109,3 +110,190 @@ def active_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_plans.check_unique_participants(Tables(spark, data_dir).chats())
+
+
+# ---------------------------------------------------------------- table checks
+
+def _relational(t: Tables) -> dict[str, DataFrame]:
+    names = ["resource_catalog", "rounds", "countries", "balances", "memberships", "achievements",
+             "building_lines", "transports", "resource_ledger", "game_requests", "messages", "chats"]
+    return {n: t.raw(n) for n in names}
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_primary_keys(_relational(Tables(spark, data_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_foreign_keys(_relational(Tables(spark, data_dir)))
+
+
+def check_enums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_enums(_relational(Tables(spark, data_dir)))
+
+
+def check_required_and_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_required_and_lengths(_relational(Tables(spark, data_dir)))
+
+
+def check_unique_and_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return validation.check_unique_and_row_rules(t.raw("countries"), t.raw("rounds"))
+
+
+def validate_relational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validate_relational_tables(_relational(Tables(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- ledger analytics
+
+def window_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.window_consumption(t.ledger(), t.rounds(), t.balances())
+
+
+def pbn_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.pbn_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog())
+
+
+def classify_staples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.classify_staples(Tables(spark, data_dir).catalog())
+
+
+def staple_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.staple_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog())
+
+
+def debt_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.debt_streak(t.ledger(), t.rounds())
+
+
+def streak_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.streak_elimination(t.ledger(), t.rounds(), t.balances(), t.countries(),
+                                     t.catalog(), t.memberships())
+
+
+def debt_carry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.debt_carry_history(t.ledger(), t.rounds())
+
+
+def debt_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.debt_counter(t.countries(), t.ledger(), t.rounds())
+
+
+def counter_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.counter_elimination(Tables(spark, data_dir).countries())
+
+
+def suspended_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.suspended_resources(t.ledger(), t.rounds())
+
+
+def round_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.round_resource_summary(t.ledger(), t.rounds())
+
+
+def late_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.late_ledger_entries(t.ledger(), t.rounds())
+
+
+def checkpoint_debt_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.checkpoint_debt_report(t.ledger(), t.rounds())
+
+
+# ---------------------------------------------------------------- production and stock
+
+def base_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.base_production(t.balances(), t.catalog(), t.countries())
+
+
+def charge_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.charge_upkeep(t.building_lines(), t.balances(), t.catalog())
+
+
+def active_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.active_production(t.building_lines(), t.balances(), t.catalog())
+
+
+def building_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.building_production(t.building_lines(), t.balances(), t.ledger(), t.rounds())
+
+
+def periodic_grant(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.periodic_grant(t.balances(), t.catalog(), t.ledger(), t.rounds())
+
+
+def settle_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.settle_consumption(t.balances(), t.catalog(), t.countries())
+
+
+def cap_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.cap_balances(t.balances(), t.ledger(), t.rounds(), t.catalog())
+
+
+def flag_overproduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.flag_overproduction(t.ledger(), t.balances(), t.catalog())
+
+
+def explode_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return production.explode_rewards(Tables(spark, data_dir).achievements())
+
+
+def admit_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.admit_cost_lines(t.building_lines(), t.balances(), t.catalog())
+
+
+def build_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return production.build_quotes(t.raw("game_requests"), t.building_lines(), t.balances())
+
+
+# ---------------------------------------------------------------- reports
+
+def medals_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.medals_per_player(t.raw("memberships"), t.raw("countries"), t.raw("achievements"))
+
+
+def players_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.players_per_country(t.raw("countries"), t.raw("memberships"))
+
+
+def country_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.country_standings(t.raw("countries"), t.raw("balances"))
+
+
+def building_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.building_inventory(Tables(spark, data_dir).raw("building_lines"))
+
+
+def game_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.game_overview(t.raw("countries"), t.raw("rounds"), t.raw("memberships"), t.raw("messages"))
+
+
+def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.player_activity(t.raw("memberships"), t.raw("messages"), t.raw("countries"),
+                                   t.raw("achievements"))
