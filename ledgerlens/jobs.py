@@ -8,9 +8,13 @@ Jobs that change tables write their outputs under the session's shared work fold
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.ids import assign_ids
+from ledgerlens.operators.tables import output_folder, write_table
 from ledgerlens.plans import chats as chat_plans
-from ledgerlens.plans import ledger, production, reports, validation
+from ledgerlens.plans import approx, ingest, ledger, production, reports, requests, risk, validation
+from ledgerlens.streaming import jobs as stream_jobs
 from ledgerlens.plans import messages as msg_plans
 from ledgerlens.sources import Tables
 
@@ -297,3 +301,159 @@ def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.player_activity(t.raw("memberships"), t.raw("messages"), t.raw("countries"),
                                    t.raw("achievements"))
+
+
+# ---------------------------------------------------------------- request settlement
+
+def _ledgers(t: Tables) -> requests.Ledgers:
+    return requests.Ledgers(
+        requests=t.raw("game_requests"), balances=t.raw("balances"), catalog=t.raw("resource_catalog"),
+        building_lines=t.raw("building_lines"), transports=t.raw("transports"), countries=t.raw("countries"),
+        achievements=t.raw("achievements"), memberships=t.raw("memberships"))
+
+
+def settle_build_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settle builds; writes decisions, new balances and new buildings."""
+    t = Tables(spark, data_dir)
+    decisions, balances, new_buildings = requests.settle_build_requests(_ledgers(t))
+    out = output_folder(spark, out_dir, "settle_build_requests")
+    decided = write_table(decisions, f"{out}/decisions")
+    write_table(balances, f"{out}/balances")
+    buildings = assign_ids(new_buildings, t.raw("building_lines"), "id_construccion", ["codigo_partida"], ["seq"])
+    write_table(buildings.select(
+        "id_construccion", "codigo_partida", "id_pais", "id_construccion_tipo", "categoria",
+        F.lit(None).cast("string").alias("tipo_linea"), F.lit(None).cast("long").alias("id_recurso"),
+        F.lit(None).cast("long").alias("cantidad")), f"{out}/building_lines_new")
+    return decided.select("seq", "codigo_partida", "id_pais", "status", "error_code")
+
+
+def settle_barter_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settle barters; writes decisions, new balances, trade headers and legs."""
+    t = Tables(spark, data_dir)
+    decisions, balances, headers, legs = requests.settle_barter_requests(_ledgers(t))
+    out = output_folder(spark, out_dir, "settle_barter_requests")
+    decided = write_table(decisions, f"{out}/decisions")
+    write_table(balances, f"{out}/balances")
+    write_table(headers, f"{out}/trades")
+    write_table(legs, f"{out}/trade_legs")
+    return decided.select("seq", "codigo_partida", "status", "error_code")
+
+
+def settle_award_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settle achievement claims; writes decisions, new balances and new achievements."""
+    t = Tables(spark, data_dir)
+    decisions, balances, achieved = requests.settle_award_requests(_ledgers(t))
+    out = output_folder(spark, out_dir, "settle_award_requests")
+    decided = write_table(decisions, f"{out}/decisions")
+    write_table(balances, f"{out}/balances")
+    write_table(achieved, f"{out}/achievements_new")
+    return decided.select("seq", "codigo_partida", "id_pais", "status", "error_code")
+
+
+def settle_all_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settle every kind of request in one arrival order; writes decisions and balances."""
+    t = Tables(spark, data_dir)
+    decisions, balances = requests.settle_all_requests(_ledgers(t))
+    out = output_folder(spark, out_dir, "settle_all_requests")
+    decided = write_table(decisions, f"{out}/decisions")
+    write_table(balances, f"{out}/balances")
+    return decided
+
+
+def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and refused requests per game, kind and code, each kind settled alone."""
+    ledgers = _ledgers(Tables(spark, data_dir))
+    builds = requests.settle_build_requests(ledgers)[0]
+    barters = requests.settle_barter_requests(ledgers)[0]
+    awards = requests.settle_award_requests(ledgers)[0]
+    return requests.request_outcome_summary(builds, barters, awards)
+
+
+# ---------------------------------------------------------------- ingestion
+
+def ingest_resource_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean ledger and the quarantined entries with their reason."""
+    t = Tables(spark, data_dir)
+    checked = ingest.ledger_checks(t.raw("resource_ledger"), t.raw("rounds"), t.raw("balances"))
+    out = output_folder(spark, out_dir, "ingest_resource_ledger")
+    checked = write_table(checked, f"{out}/_checked")
+    write_table(checked.filter(F.col("motivo").isNotNull()), f"{out}/quarantine")
+    clean = write_table(checked.filter(F.col("motivo").isNull()).drop("motivo"), f"{out}/resource_ledger")
+    return clean
+
+
+def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed message table (all nested fields, by UTC day) and the quarantine."""
+    m = Tables(spark, data_dir).raw("messages").dropDuplicates(["_id"])
+    out = output_folder(spark, out_dir, "ingest_messages")
+    ok = ingest.valid_message()
+    write_table(m.filter(~ok), f"{out}/quarantine")
+    typed = write_table(m.filter(ok).withColumn("dia", F.to_date("timestamp")), f"{out}/messages", ["dia"])
+    return ingest.message_columns(typed)
+
+
+def ingest_chats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed chat table and return chats with participant counts."""
+    chats = Tables(spark, data_dir).raw("chats")
+    out = output_folder(spark, out_dir, "ingest_chats")
+    return ingest.ingest_chats_summary(write_table(chats, f"{out}/chats"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_out(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    return output_folder(spark, out_dir, label)
+
+
+def stream_ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _stream_out(spark, out_dir, "stream_ingest_messages")
+    src = stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet")
+    stream_jobs.stream_ingest_messages(src, out)
+    return stream_jobs.ingested_messages(spark, out)
+
+
+def stream_chat_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _stream_out(spark, out_dir, "stream_chat_counters")
+    stream_jobs.stream_chat_counters(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
+    return stream_jobs.current_table(spark, out, ["chat_id"]).select(
+        "chat_id", "mensajes", "publicos", "privados", "likes", "denuncias", "ultimo")
+
+
+def stream_top_senders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _stream_out(spark, out_dir, "stream_top_senders")
+    stream_jobs.stream_top_senders(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
+    return stream_jobs.current_table(spark, f"{out}/leaders", ["chat_id"]).select(
+        "chat_id", "alias", "mensajes_enviados")
+
+
+def stream_ledger_debt_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _stream_out(spark, out_dir, "stream_ledger_debt_totals")
+    src = stream_jobs.ledger_stream(spark, data_dir, pattern="resource_ledger.parquet")
+    stream_jobs.stream_ledger_debt_totals(src, out)
+    return stream_jobs.current_table(spark, out, ["codigo_partida", "id_pais"]).select(
+        "codigo_partida", "id_pais", "deuda", "consumidas", "producidas", "entradas")
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _stream_out(spark, out_dir, "stream_hourly_activity")
+    stream_jobs.stream_hourly_activity(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
+    return stream_jobs.current_table(spark, out, ["chat_id", "hora"]).select("chat_id", "hora", "mensajes", "remitentes")
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+def approx_daily_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_senders(Tables(spark, data_dir).raw("messages"))
+
+
+def approx_top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_senders(Tables(spark, data_dir).raw("messages"))
+
+
+def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return approx.approx_balance_quantiles(t.raw("balances"), t.raw("resource_catalog"))
+
+
+def moderation_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.moderation_risk_scores(Tables(spark, data_dir).raw("messages"))[0]
