@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ids import assign_ids
-from ledgerlens.operators.tables import output_folder, write_table
+from ledgerlens.operators.settlement import apply_changes
+from ledgerlens.operators.tables import append_rows, output_folder, write_table
+from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.plans import chats as chat_plans
-from ledgerlens.plans import approx, ingest, ledger, production, reports, requests, risk, validation
+from ledgerlens.plans import approx, ingest, ledger, production, replay, reports, requests, risk, rounds, validation
 from ledgerlens.streaming import jobs as stream_jobs
 from ledgerlens.plans import messages as msg_plans
 from ledgerlens.sources import Tables
@@ -457,3 +459,207 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moderation_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.moderation_risk_scores(Tables(spark, data_dir).raw("messages"))[0]
+
+
+# ---------------------------------------------------------------- writes of single-step jobs
+
+def _caps(t: Tables) -> DataFrame:
+    return t.catalog().select("id_recurso", "codigo_partida", (F.col("limite_produccion") * 3).alias("cap"))
+
+
+def _ledger_so_far(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    """The stored ledger plus entries a previous run appended under ``out``."""
+    led = t.ledger()
+    try:
+        extra = spark.read.schema(led.schema).parquet(f"{out}/resource_ledger_new")
+    except Exception:
+        return led
+    return led.unionByName(extra).dropDuplicates(["id_consumo_registro"])
+
+
+def _credit_and_log(spark, t, rows, amount, kind, out, origin=None) -> None:
+    """Credit ``rows`` to balances with the storage cap and append one ledger entry each."""
+    pos = origin if origin is not None else None
+    balances = apply_changes(t.balances(), rounds.changes_of(rows, amount, 1, pos), _caps(t))
+    write_table(balances, f"{out}/balances")
+    new = rounds.number_entries(rounds.entries(rows, kind, produced=amount, origin=origin),
+                                _ledger_so_far(spark, t, out))
+    append_rows(new, f"{out}/resource_ledger_new")
+
+
+def _log_debts(spark, t, rows, kind, out) -> None:
+    """Append one debt entry per shortfall row at its checkpoint round."""
+    at = t.rounds().filter(F.col("numero").isNotNull()).groupBy("codigo_partida", F.col("numero").alias("checkpoint")).agg(
+        F.max("id_ronda").alias("id_ronda"))
+    r = rows.join(at, ["codigo_partida", "checkpoint"])
+    new = rounds.entries(r, rounds.debt_kind(kind), consumed=F.col("consumo"), debt=F.col("deuda"))
+    append_rows(rounds.number_entries(new, _ledger_so_far(spark, t, out)), f"{out}/resource_ledger_new")
+
+
+def building_production_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Credit and log production-building yields of each game's latest round."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "building_production")
+    rows = production.building_production(t.building_lines(), t.balances(), _ledger_so_far(spark, t, out), t.rounds())
+    rows = write_table(rows, f"{out}/_rows")
+    _credit_and_log(spark, t, rows, F.col("unidades_producidas"), "produccion_construccion", out, F.col("id_construccion"))
+    return rows
+
+
+def periodic_grant_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grant and log the checkpoint PBN allowance once per account and round."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "periodic_grant")
+    rows = production.periodic_grant(t.balances(), t.catalog(), _ledger_so_far(spark, t, out), t.rounds())
+    rows = write_table(rows, f"{out}/_rows")
+    _credit_and_log(spark, t, rows, F.col("unidades_producidas"), "pbn", out)
+    return rows
+
+
+def pbn_shortfall_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PBN shortfall debts, appended to the ledger at their checkpoint rounds."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "pbn_shortfall")
+    rows = write_table(ledger.pbn_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog()),
+                       f"{out}/_rows")
+    _log_debts(spark, t, rows, "consumo_pbn", out)
+    return rows
+
+
+def staple_shortfall_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Food and energy shortfall debts, appended to the ledger at their checkpoint rounds."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "staple_shortfall")
+    rows = write_table(ledger.staple_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog()),
+                       f"{out}/_rows")
+    _log_debts(spark, t, rows, "consumo", out)
+    return rows
+
+
+def streak_elimination_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Eliminate countries on long staple-debt streaks: drop their seats, log the removal."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "streak_elimination")
+    rows = write_table(ledger.streak_elimination(t.ledger(), t.rounds(), t.balances(), t.countries(),
+                                                 t.catalog(), t.memberships()), f"{out}/_rows")
+    write_table(t.raw("memberships").join(rows.select("codigo_partida", "id_pais"), ["codigo_partida", "id_pais"],
+                                          "left_anti"), f"{out}/memberships")
+    at = t.rounds().filter(F.col("numero").isNotNull()).groupBy("codigo_partida", F.col("numero").alias("checkpoint")).agg(
+        F.max("id_ronda").alias("id_ronda"))
+    removed = rows.join(at, ["codigo_partida", "checkpoint"]).withColumn("id_recurso", F.lit(None).cast("long"))
+    append_rows(rounds.number_entries(rounds.entries(removed, "eliminacion"), _ledger_so_far(spark, t, out)),
+                f"{out}/resource_ledger_new")
+    return rows
+
+
+def _rewrite_countries(t: Tables, updates: DataFrame, column: str, out: str) -> None:
+    c = t.raw("countries").join(updates.select("codigo_partida", "id_pais", F.col(column).alias("_v")),
+                                ["codigo_partida", "id_pais"], "left")
+    c = c.withColumn(column, F.coalesce("_v", F.col(column))).drop("_v")
+    write_table(c.select(*t.raw("countries").columns), f"{out}/countries")
+
+
+def debt_counter_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New debt counters, written into the countries table."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "debt_counter")
+    rows = write_table(ledger.debt_counter(t.countries(), t.ledger(), t.rounds()), f"{out}/_rows")
+    _rewrite_countries(t, rows.withColumnRenamed("contador", "contador_rondas_deuda"), "contador_rondas_deuda", out)
+    return rows
+
+
+def counter_elimination_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New country states, written into the countries table."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "counter_elimination")
+    rows = write_table(ledger.counter_elimination(t.countries()), f"{out}/_rows")
+    _rewrite_countries(t, rows, "estado", out)
+    return rows
+
+
+def charge_upkeep_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upkeep decisions per building; paid upkeep is debited from balances."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "charge_upkeep")
+    rows = write_table(production.charge_upkeep(t.building_lines(), t.balances(), t.catalog()), f"{out}/_rows")
+    debits = production.upkeep_debits(t.building_lines(), t.balances(), t.catalog())
+    write_table(apply_changes(t.balances(), rounds.changes_of(debits, -F.col("debito"), 1, F.col("id_construccion")),
+                              _caps(t)),
+                f"{out}/balances")
+    return rows
+
+
+def settle_consumption_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One consumption pass: new balances written, one ledger entry per account."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "settle_consumption")
+    rows = write_table(production.settle_consumption(t.balances(), t.catalog(), t.countries()), f"{out}/_rows")
+    new_bal = t.balances().join(rows.select(*ledger.ACCOUNT), ledger.ACCOUNT, "left_anti").unionByName(
+        rows.select(*ledger.ACCOUNT, F.col("saldo_nuevo").alias("cantidad")))
+    write_table(new_bal, f"{out}/balances")
+    latest = ledger.latest_rounds(t.rounds()).select("codigo_partida", "id_ronda")
+    logged = rounds.entries(rows.join(latest, "codigo_partida"), "consumo", consumed=F.col("usado"),
+                            debt=F.col("deuda"), origin=F.lit(1))
+    append_rows(rounds.number_entries(logged, _ledger_so_far(spark, t, out)), f"{out}/resource_ledger_new")
+    return rows
+
+
+# ---------------------------------------------------------------- round lifecycle
+
+def close_round_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stock-style close of every game's latest round; returns the new ledger entries."""
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, data_dir)
+    stock, new_entries, countries = rounds.close_round_stock(
+        t.balances(), t.catalog(), t.countries(), t.building_lines(), t.rounds(), t.ledger())
+    out = output_folder(spark, out_dir, "close_round_stock")
+    write_table(stock, f"{out}/balances")
+    write_table(countries, f"{out}/countries")
+    return write_table(new_entries, f"{out}/resource_ledger_new")
+
+
+def close_round_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit-style close of every game's latest round; returns the new ledger entries."""
+    t = Tables(spark, data_dir)
+    stock, new_entries, stamped, seated = rounds.close_round_audit(
+        t.balances(), t.catalog(), t.countries(), t.building_lines(), t.rounds(), t.ledger(), t.memberships())
+    out = output_folder(spark, out_dir, "close_round_audit")
+    write_table(stock, f"{out}/balances")
+    write_table(stamped, f"{out}/rounds")
+    write_table(seated, f"{out}/memberships")
+    return write_table(new_entries, f"{out}/resource_ledger_new")
+
+
+def open_next_round(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open every game's next round (appended to rounds) and report suspended accounts."""
+    t = Tables(spark, data_dir)
+    out = output_folder(spark, out_dir, "open_next_round")
+    new = write_table(rounds.open_next_round(t.rounds()), f"{out}/_new_rounds")
+    append_rows(new, f"{out}/rounds_new")
+    write_table(ledger.suspended_resources(t.ledger(), t.rounds()), f"{out}/suspended_resources")
+    return new
+
+
+def cascade_delete_game(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        game: str = "PARTIDA_LIGA_ABIERTA") -> DataFrame:
+    """Delete one game and its dependent rows unless cost, upkeep or yield lines block it."""
+    t = Tables(spark, data_dir)
+    tables = {n: t.raw(n) for n in rounds.CASCADE_TABLES}
+    counts, blockers = rounds.cascade_plan(tables, game)
+    blocked = not blockers.isEmpty()
+    out = output_folder(spark, out_dir, "cascade_delete_game")
+    if not blocked:
+        for name, df in tables.items():
+            write_table(df.filter(~F.col("codigo_partida").eqNullSafe(game)), f"{out}/{name}")
+    estado = F.lit("BLOQUEADO" if blocked else "BORRADO")
+    filas = F.lit(0).cast("long") if blocked else F.col("filas").cast("long")
+    return counts.select("tabla", estado.alias("estado"), filas.alias("filas"))
+
+
+def replay_round_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay all rounds of every game from opening stock; writes the rebuilt log and
+    returns it."""
+    t = Tables(spark, data_dir)
+    log = replay.replay_round_history(t.balances(), t.catalog(), t.countries(), t.building_lines(), t.rounds())
+    out = output_folder(spark, out_dir, "replay_round_history")
+    return write_table(log, f"{out}/replayed_ledger")

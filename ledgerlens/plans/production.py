@@ -58,9 +58,17 @@ def charge_upkeep(building_lines: DataFrame, balances: DataFrame, catalog: DataF
 
 
 def upkeep_debits(building_lines: DataFrame, balances: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per account, the paid upkeep to debit: ``codigo_partida, id_pais, id_recurso, debito``."""
+    """Paid upkeep lines to debit, one row per line (the storage cap applies after
+    each): ``codigo_partida, id_pais, id_recurso, id_construccion, debito``."""
     lines = upkeep_lines(building_lines, balances, catalog).filter(F.col("pagada"))
-    return lines.groupBy(*ACCOUNT).agg(F.sum("costo").cast("long").alias("debito"))
+    return lines.select(*ACCOUNT, "id_construccion", F.col("costo").alias("debito"))
+
+
+def active_yields(building_lines: DataFrame, balances: DataFrame, status: DataFrame) -> DataFrame:
+    """Yield lines of active buildings to existing accounts, one row per line."""
+    active = status.filter(F.col("activo")).select("id_construccion", "codigo_partida", "id_pais")
+    y = _lines(building_lines, "produccion").join(active, ["id_construccion", "codigo_partida", "id_pais"], "left_semi")
+    return y.join(balances.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
 
 
 def active_production(building_lines: DataFrame, balances: DataFrame, catalog: DataFrame,
@@ -68,9 +76,7 @@ def active_production(building_lines: DataFrame, balances: DataFrame, catalog: D
     """Yields of active buildings, any category, credited to the owners' existing accounts."""
     if status is None:
         status = charge_upkeep(building_lines, balances, catalog)
-    active = status.filter(F.col("activo")).select("id_construccion", "codigo_partida", "id_pais")
-    y = _lines(building_lines, "produccion").join(active, ["id_construccion", "codigo_partida", "id_pais"], "left_semi")
-    y = y.join(balances.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+    y = active_yields(building_lines, balances, status)
     return y.groupBy(*ACCOUNT).agg(F.sum("cantidad").cast("long").alias("credito"))
 
 
