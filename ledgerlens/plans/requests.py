@@ -80,7 +80,13 @@ def _first_code(*checks: tuple[F.Column, str]) -> F.Column:
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    """Cut the lineage of pass state by checkpointing it to the shared work folder."""
+    """Cut the lineage of pass state by checkpointing it to the shared work folder.
+
+    Pass state is rebuilt from unions every pass; merging partitions back to the
+    shuffle width first keeps the task count from growing with the number of passes."""
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() > width:
+        df = df.coalesce(width)
     return df.checkpoint(eager=True)
 
 
