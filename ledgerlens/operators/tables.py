@@ -30,3 +30,37 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a table folder (new files beside the existing ones)."""
     df.write.mode("append").parquet(path)
+
+
+def apply_defaults(df: DataFrame, schema, defaults: dict) -> DataFrame:
+    """Shape rows to ``schema``: columns the rows omit take their default (a value or
+    a Column such as the clock); columns present keep their values, nulls included."""
+    from pyspark.sql import functions as F
+
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            expr = value if isinstance(value, F.Column) else F.lit(value)
+            cols.append(expr.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def keyed_update(table: DataFrame, changes: DataFrame, keys: list[str], updates: dict) -> DataFrame:
+    """Rows of ``table`` matched by ``keys`` in ``changes`` get ``updates``
+    (column -> expression over the joined row); unmatched rows and unmatched
+    changes are left alone. ``changes`` must hold one row per key."""
+    from pyspark.sql import functions as F
+
+    marked = changes.withColumn("_matched", F.lit(True))
+    joined = table.join(marked, keys, "left")
+    out = [F.when(F.col("_matched"), updates[c]).otherwise(table[c]).alias(c) if c in updates else
+           (F.col(c) if c in keys else table[c]) for c in table.columns]
+    return joined.select(*out)
+
+
+def keyed_delete(table: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """``table`` without the rows whose key appears in ``keys_df``."""
+    return table.join(keys_df.select(*keys).distinct(), keys, "left_anti")

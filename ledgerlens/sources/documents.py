@@ -1,6 +1,6 @@
 """Readers for chat documents exported as extended JSON.
 
-Exported documents wrap ids as ``{"$oid": "..."}`` and instants as
+Exported documents wrap ids as ``{"$oid": "..."}`` (or store them as plain text) and instants as
 ``{"$date": "..."}`` at any depth, including inside arrays. The raw schema is
 derived from the typed schema (ids and instants become one-field structs) and the
 wrappers are removed with built-in column expressions, so parsing stays in the JVM.
@@ -25,8 +25,6 @@ def _raw_type(dtype: DataType, name: str = "") -> DataType:
         return ArrayType(_raw_type(dtype.elementType), True)
     if isinstance(dtype, TimestampType):
         return StructType([StructField(DATE, StringType(), True)])
-    if name in _WRAPPED_IDS:
-        return StructType([StructField(OID, StringType(), True)])
     return dtype
 
 
@@ -44,7 +42,9 @@ def _unwrap(col: Column, dtype: DataType, name: str = "") -> Column:
     if isinstance(dtype, TimestampType):
         return F.to_timestamp(col.getField(DATE))
     if name in _WRAPPED_IDS:
-        return col.getField(OID)
+        # Declared as text, an {"$oid": ...} object arrives as its JSON text.
+        wrapped = F.regexp_extract(col, r'"\$oid"\s*:\s*"([^"]*)"', 1)
+        return F.when(col.startswith("{"), wrapped).otherwise(col)
     return col
 
 
