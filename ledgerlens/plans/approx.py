@@ -28,13 +28,12 @@ def approx_top_senders(messages: DataFrame, share: float = HEAVY_SHARE) -> DataF
     """Senders with more than ``share`` of all messages.
 
     Per-alias counts are combined map-side, so the shuffle carries one row per
-    alias and partition; the grand total is a one-row aggregate joined back."""
+    alias and partition; the grand total is a scalar subquery over those counts."""
     m = unique_messages(messages.filter(F.col("remitente_alias").isNotNull()), "remitente_alias")
     counts = m.groupBy(F.col("remitente_alias").alias("alias")).agg(F.count("*").alias("mensajes_aprox"))
-    total = counts.agg(F.sum("mensajes_aprox").alias("_n")).withColumn("_k", F.lit(1))
-    c = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return c.filter(F.col("mensajes_aprox") > F.lit(share) * F.col("_n")).select(
-        "alias", "mensajes_aprox", (F.col("mensajes_aprox") / F.col("_n")).alias("share"))
+    total = counts.agg(F.sum("mensajes_aprox")).scalar()
+    return counts.filter(F.col("mensajes_aprox") > F.lit(share) * total).select(
+        "alias", "mensajes_aprox", (F.col("mensajes_aprox") / total).alias("share"))
 
 
 def approx_balance_quantiles(balances: DataFrame, catalog: DataFrame,
