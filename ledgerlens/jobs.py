@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.operators.settlement import apply_changes
 from ledgerlens.operators.tables import append_rows, output_folder, write_table
-from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.plans import chats as chat_plans
 from ledgerlens.plans import approx, ingest, ledger, production, replay, reports, requests, risk, rounds, validation
 from ledgerlens.streaming import jobs as stream_jobs
@@ -608,7 +607,6 @@ def settle_consumption_run(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def close_round_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stock-style close of every game's latest round; returns the new ledger entries."""
-    ensure_checkpoint_dir(spark)
     t = Tables(spark, data_dir)
     stock, new_entries, countries = rounds.close_round_stock(
         t.balances(), t.catalog(), t.countries(), t.building_lines(), t.rounds(), t.ledger())

@@ -27,6 +27,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a table in the shared work folder and reading
+    it back.
+
+    Iterative jobs use this between steps: the re-read table starts a fresh plan, with
+    no lineage and no constraints carried from earlier steps (checkpointed relations
+    keep theirs, and those sets grow step after step). Partitions are merged to the
+    shuffle width first, so the task count does not grow with the number of steps."""
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, label)
+    df.coalesce(width).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a table folder (new files beside the existing ones)."""
     df.write.mode("append").parquet(path)

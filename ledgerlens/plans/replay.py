@@ -29,7 +29,7 @@ PIECES = ("cuenta", "mantenimiento", "produccion", "ronda", "pais")
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REPLAY_SCHEMA = ("codigo_partida string, id_pais long, id_ronda long, numero int, id_recurso long, "
+REPLAY_SCHEMA = ("codigo_partida string, id_pais long, paso int, id_ronda long, numero int, id_recurso long, "
                  "tipo_registro string, id_origen long, unidades_producidas long, unidades_consumidas long, "
                  "deuda_generada long, saldo long, estado string, contador int")
 
@@ -72,8 +72,9 @@ def _fold_country(rows: pd.DataFrame, passes: int) -> pd.DataFrame:
     base = {int(a.id_recurso): (0 if pd.isna(a.base) else int(a.base)) for a in accounts.itertuples()}
     cap = {int(a.id_recurso): (None if pd.isna(a.cap) else int(a.cap)) for a in accounts.itertuples()}
     in_catalog = [res for res in stock if cap[res] is not None]
-    upkeep = rows[(rows.pieza == "mantenimiento") & rows.id_recurso.isin(in_catalog)]
-    yields = rows[(rows.pieza == "produccion") & rows.id_recurso.isin(list(stock))]
+    # Lines without a quantity are ignored, as the aggregates of the batch close ignore nulls.
+    upkeep = rows[(rows.pieza == "mantenimiento") & rows.id_recurso.isin(in_catalog) & rows.cantidad.notna()]
+    yields = rows[(rows.pieza == "produccion") & rows.id_recurso.isin(list(stock)) & rows.cantidad.notna()]
     info = rows[rows.pieza == "pais"]
     estado = info.estado.iloc[0] if len(info) else None
     counter = int(info.contador.iloc[0]) if len(info) and not pd.isna(info.contador.iloc[0]) else 0
@@ -88,7 +89,7 @@ def _fold_country(rows: pd.DataFrame, passes: int) -> pd.DataFrame:
         stock[res] = c if c is not None and v > c else v
 
     def log(r, res, kind_, origin=None, made=0, used=0, debt=0):
-        out.append((game, country, int(r.id_ronda), int(r.numero), res, kind_, origin, made, used, debt,
+        out.append((game, country, len(out) + 1, int(r.id_ronda), int(r.numero), res, kind_, origin, made, used, debt,
                     stock.get(res) if res is not None else None, estado, counter))
 
     for r in rounds.itertuples():
@@ -106,6 +107,7 @@ def _fold_country(rows: pd.DataFrame, passes: int) -> pd.DataFrame:
             paid[b] = paid.get(b, True) and ok
             if ok:
                 change(res, -cost)
+                log(r, res, "mantenimiento", origin=b, used=cost)
         for line in yields.sort_values(["id_construccion", "id_recurso"]).itertuples():
             b, res = int(line.id_construccion), int(line.id_recurso)
             if paid.get(b):
@@ -129,7 +131,7 @@ def _fold_country(rows: pd.DataFrame, passes: int) -> pd.DataFrame:
                 log(r, res, kind_, origin=step, used=used, debt=debt)
         if counter >= 3:
             estado = "ELIMINADO"
-    cols = ["codigo_partida", "id_pais", "id_ronda", "numero", "id_recurso", "tipo_registro", "id_origen",
+    cols = ["codigo_partida", "id_pais", "paso", "id_ronda", "numero", "id_recurso", "tipo_registro", "id_origen",
             "unidades_producidas", "unidades_consumidas", "deuda_generada", "saldo", "estado", "contador"]
     return pd.DataFrame(out, columns=cols).astype({"id_recurso": "Int64", "id_origen": "Int64", "saldo": "Int64"})
 
@@ -137,7 +139,7 @@ def _fold_country(rows: pd.DataFrame, passes: int) -> pd.DataFrame:
 def replay_round_history(balances: DataFrame, catalog: DataFrame, countries: DataFrame,
                          building_lines: DataFrame, rounds: DataFrame,
                          passes: int = CONSUMPTION_PASSES) -> DataFrame:
-    """Every close of every round of every country, in order, with the balance after
-    each logged change and the country's state and counter at that point."""
+    """Every change made by closing every round of every country, in order (``paso``),
+    with the balance after it and the country's state and counter at that point."""
     pieces = _pieces(balances, catalog, countries, building_lines, rounds)
     return pieces.groupBy(*COUNTRY).applyInPandas(lambda pdf: _fold_country(pdf, passes), REPLAY_SCHEMA)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.balances import storage_cap
 from ledgerlens.operators.settlement import ACCOUNT, account_lock, apply_changes, ready_requests
 from ledgerlens.plans.production import reference_buildings, reward_items
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.operators.tables import materialize
 
 ACCEPTED, REJECTED = "ACCEPTED", "REJECTED"
 # Refusal codes.
@@ -80,14 +80,8 @@ def _first_code(*checks: tuple[F.Column, str]) -> F.Column:
 
 
 def _persist(df: DataFrame) -> DataFrame:
-    """Cut the lineage of pass state by checkpointing it to the shared work folder.
-
-    Pass state is rebuilt from unions every pass; merging partitions back to the
-    shuffle width first keeps the task count from growing with the number of passes."""
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() > width:
-        df = df.coalesce(width)
-    return df.checkpoint(eager=True)
+    """Pass state, written to the shared work folder so every pass plans afresh."""
+    return materialize(df, "settlement-pass")
 
 
 # ---------------------------------------------------------------- achievement claims
@@ -189,7 +183,6 @@ def owned_types(building_lines: DataFrame) -> DataFrame:
 
 def settle_build_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decide every build request; returns (decisions, new balances, new buildings)."""
-    ensure_checkpoint_dir(t.requests.sparkSession)
     pending, lines = build_requests(t)
     pending = _persist(pending)
     lines = _persist(lines)
@@ -311,7 +304,6 @@ def trade_records(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def settle_barter_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Decide every barter; returns (decisions, new balances, trade headers, legs)."""
-    ensure_checkpoint_dir(t.requests.sparkSession)
     b = _persist(barter_requests(t))
     early = b.filter(F.col("early_code").isNotNull()).withColumn("error_code", F.col("early_code"))
     pending = _persist(b.filter(F.col("early_code").isNull()))
@@ -341,8 +333,6 @@ def settle_all_requests(t: Ledgers) -> tuple[DataFrame, DataFrame]:
     accounts and the (country, type) they would own; claims lock the accounts they
     credit and the achievement key; barters lock their four accounts. Returns
     (decisions, new balances)."""
-    spark = t.requests.sparkSession
-    ensure_checkpoint_dir(spark)
     builds, lines = build_requests(t)
     builds, lines = _persist(builds), _persist(lines)
     claims = award_claims(t)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import is_checkpoint
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.operators.settlement import apply_changes
+from ledgerlens.operators.tables import materialize
 from ledgerlens.plans import ledger as L
 from ledgerlens.plans import production as P
 
@@ -89,15 +90,15 @@ def close_round_stock(balances: DataFrame, catalog: DataFrame, countries: DataFr
     logged = []
 
     base = in_play(P.base_production(stock, catalog, countries))
-    stock = apply_changes(stock, changes_of(base, F.col("credito"), 1), caps).checkpoint()
+    stock = materialize(apply_changes(stock, changes_of(base, F.col("credito"), 1), caps), "round-close")
     logged.append(entries(base.join(closing, "codigo_partida"), "base", produced=F.col("credito")))
 
     status = P.charge_upkeep(building_lines, stock, catalog)
     status = status.join(active, ["codigo_partida", "id_pais"], "left_semi")
     debits = in_play(P.upkeep_debits(building_lines, stock, catalog))
-    stock = apply_changes(stock, changes_of(debits, -F.col("debito"), 2, F.col("id_construccion")), caps).checkpoint()
+    stock = materialize(apply_changes(stock, changes_of(debits, -F.col("debito"), 2, F.col("id_construccion")), caps), "round-close")
     yields = P.active_yields(building_lines, stock, status)
-    stock = apply_changes(stock, changes_of(yields, F.col("cantidad"), 3, F.col("id_construccion")), caps).checkpoint()
+    stock = materialize(apply_changes(stock, changes_of(yields, F.col("cantidad"), 3, F.col("id_construccion")), caps), "round-close")
 
     cps = closing.filter("es_checkpoint").select("codigo_partida", "id_ronda", "numero")
     kinds = catalog.select("id_recurso", "codigo_partida", "tipo_recurso").dropDuplicates(["id_recurso", "codigo_partida"])
@@ -134,7 +135,7 @@ def close_round_stock(balances: DataFrame, catalog: DataFrame, countries: DataFr
         settled = acc.select(*ACCOUNT, "id_ronda", "usado", "deuda", "_step", origin.alias("id_origen"))
         settlements.append(settled)
         logged.append(entries(settled, kind, consumed=F.col("usado"), debt=F.col("deuda"), origin=F.col("id_origen")))
-        stock = apply_changes(stock, changes_of(acc, grant - F.col("usado"), 3 + step), caps).checkpoint()
+        stock = materialize(apply_changes(stock, changes_of(acc, grant - F.col("usado"), 3 + step), caps), "round-close")
 
     settled = reduce(DataFrame.unionByName, settlements)
     per_country = settled.groupBy("codigo_partida", "id_pais").agg(

@@ -56,7 +56,10 @@ class World:
         if len(of_type):
             ref = of_type.id_construccion.min()
             cl = self.lines[(self.lines.id_construccion == ref) & (self.lines.tipo_linea == "costo_inicial")]
-            costs = [(int(x.id_recurso), int(x.cantidad)) for x in cl[["id_recurso", "cantidad"]].drop_duplicates().itertuples()]
+            # A cost line without a quantity charges nothing; one without a resource has no account.
+            costs = [(None if _none(x.id_recurso) is None else int(x.id_recurso),
+                      0 if _none(x.cantidad) is None else int(x.cantidad))
+                     for x in cl[["id_recurso", "cantidad"]].drop_duplicates().itertuples()]
         if not costs:
             return "-20013"
         if p is None:
