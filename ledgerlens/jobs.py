@@ -661,3 +661,14 @@ def replay_round_history(spark: SparkSession, data_dir: str, out_dir: str | None
     log = replay.replay_round_history(t.balances(), t.catalog(), t.countries(), t.building_lines(), t.rounds())
     out = output_folder(spark, out_dir, "replay_round_history")
     return write_table(log, f"{out}/replayed_ledger")
+
+
+def inactive_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.inactive_players(t.raw("memberships"), t.raw("messages"))
+
+
+def resource_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.resource_outlook(t.raw("balances"), t.raw("resource_catalog"), t.raw("countries"),
+                                    t.raw("building_lines"))

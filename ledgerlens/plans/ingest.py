@@ -24,7 +24,7 @@ def ledger_checks(ledger: DataFrame, rounds: DataFrame, balances: DataFrame) ->
     motivo = (F.when(F.col("_r").isNull(), F.lit("ronda_desconocida"))
               .when(F.col("id_recurso").isNotNull() & F.col("_a").isNull(), F.lit("cuenta_desconocida"))
               .when(~(flag_ok("produccion_suspendida") & flag_ok("produccion_disminuida")), F.lit("bandera_invalida")))
-    return e.withColumn("motivo", motivo).drop("_r", "_a")
+    return e.withColumn("motivo", motivo).select(*ledger.columns, "motivo")
 
 
 def valid_message() -> Column:

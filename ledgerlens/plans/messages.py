@@ -21,12 +21,16 @@ REPORTS = "interacciones.denuncias"
 
 
 def unique_messages(messages: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``_id``; copies are exact, so keeping any one of them is exact.
+    """One row per ``_id``; copies are exact, so distinct projected rows are exactly
+    one per ``_id``.
 
-    Projecting first keeps long texts and unused nested payload out of the shuffle.
+    Projecting first keeps long texts and unused nested payload out of the shuffle,
+    and ``distinct`` over the projection runs as a hash aggregation (keeping one row
+    per ``_id`` by ``dropDuplicates`` would carry text values in the aggregation
+    buffer and fall back to a sort-based aggregation).
     """
     cols = list(dict.fromkeys(["_id", *columns]))
-    return messages.select(*cols).dropDuplicates(["_id"])
+    return messages.select(*cols).distinct()
 
 
 def _leader(counts: DataFrame, group: list[str], who: list[str], n: str) -> DataFrame:

@@ -95,3 +95,41 @@ def player_activity(memberships: DataFrame, messages: DataFrame, countries: Data
     return out.select("alias", z("partidas"), z("mensajes"), z("likes_recibidos"),
                       z("denuncias_recibidas"),
                       F.coalesce("cantidad_medallas_obtenidas", F.lit(0)).cast("long").alias("medallas"))
+
+
+def inactive_players(memberships: DataFrame, messages: DataFrame) -> DataFrame:
+    """Players seated in a game who never sent a message in that game's chat.
+
+    The chat side is reduced to distinct (chat, sender) pairs with map-side
+    aggregation before the anti join, so message volume never reaches the join."""
+    seats = memberships.select("codigo_partida", "alias", "id_pais", "fecha_union").dropDuplicates(
+        ["codigo_partida", "alias"])
+    talkers = messages.filter(F.col("remitente_alias").isNotNull()).select(
+        F.col("chat_id").alias("codigo_partida"), F.col("remitente_alias").alias("alias")).distinct()
+    return seats.join(talkers, ["codigo_partida", "alias"], "left_anti")
+
+
+def resource_outlook(balances: DataFrame, catalog: DataFrame, countries: DataFrame,
+                     building_lines: DataFrame) -> DataFrame:
+    """Per game and catalog resource: stock held, and per-round base production of
+    active countries, upkeep demand and building yields, with the net flow."""
+    cat = catalog.select("codigo_partida", "id_recurso", "nombre", "tipo_recurso", "produccion_base").dropDuplicates(
+        ["codigo_partida", "id_recurso"])
+    acc = balances.select("codigo_partida", "id_pais", "id_recurso", "cantidad").dropDuplicates(
+        ["codigo_partida", "id_pais", "id_recurso"])
+    active = countries.filter(F.col("estado") == "ACTIVO").select("codigo_partida", "id_pais").distinct()
+    stock = acc.join(active.withColumn("_a", F.lit(1)), ["codigo_partida", "id_pais"], "left").groupBy(
+        "codigo_partida", "id_recurso").agg(F.sum("cantidad").alias("stock_total"),
+                                            F.count("_a").alias("_active_accounts"))
+    lines = building_lines.distinct().filter(F.col("tipo_linea").isin("costo_periodico", "produccion"))
+    flows = lines.groupBy("codigo_partida", "id_recurso").agg(
+        F.sum(F.when(F.col("tipo_linea") == "costo_periodico", F.col("cantidad"))).alias("mantenimiento"),
+        F.sum(F.when(F.col("tipo_linea") == "produccion", F.col("cantidad"))).alias("rendimiento"))
+    out = cat.join(stock, ["codigo_partida", "id_recurso"], "left").join(flows, ["codigo_partida", "id_recurso"], "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    produces = F.col("tipo_recurso").isin("consumo", "construccion")
+    base = F.when(produces, z("produccion_base") * z("_active_accounts")).otherwise(F.lit(0)).cast("long")
+    return out.select("codigo_partida", "id_recurso", "nombre", "tipo_recurso", z("stock_total").alias("stock_total"),
+                      base.alias("produccion_base_ronda"), z("mantenimiento").alias("mantenimiento_ronda"),
+                      z("rendimiento").alias("rendimiento_ronda"),
+                      (base + z("rendimiento") - z("mantenimiento")).alias("flujo_neto_ronda"))

@@ -131,7 +131,8 @@ def settle_award_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame]:
     c = claims.join(first_ok, key, "left")
     code = F.when(F.col("_held").isNotNull() | F.coalesce(F.col("seq") > F.col("_winner"), F.lit(False)),
                   F.lit(ALREADY_HELD)).otherwise(F.col("static_code"))
-    decided = c.withColumn("error_code", code)
+    # Decisions feed three outputs (decisions, balances, achievements); store them once.
+    decided = _persist(c.withColumn("error_code", code).drop("_held", "_winner", "static_code"))
     decisions = decided.select("seq", "codigo_partida", "id_pais", "tipo_solicitud", *_decision(F.col("error_code")))
     accepted = decided.filter(F.col("error_code").isNull())
     balances = apply_changes(t.balances, award_credits(accepted), t.caps())
@@ -173,7 +174,7 @@ def build_debits(accepted: DataFrame, lines: DataFrame, state: DataFrame) -> Dat
     an absent account counts as 0 stock) opens nothing."""
     return lines.join(accepted.select("seq"), "seq", "left_semi").join(
         state.select(*ACCOUNT), ACCOUNT, "left_semi").select(
-        *ACCOUNT, "seq", F.lit(0).alias("pos"), (-F.col("cantidad")).alias("delta"))
+        *ACCOUNT, "seq", F.lit(0).alias("pos"), (-F.coalesce("cantidad", F.lit(0))).alias("delta"))
 
 
 def owned_types(building_lines: DataFrame) -> DataFrame:

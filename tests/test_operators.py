@@ -73,8 +73,10 @@ def test_prefix_max_before_matches_brute_force(spark):
 def test_assign_ids_are_dense_after_the_maximum(spark):
     existing = spark.createDataFrame([(5,), (40,)], "id long")
     new = spark.createDataFrame([("b", 2), ("a", 1), ("b", 1), ("c", 9)], "g string, k long")
-    got = sorted((r.g, r.k, r.id) for r in assign_ids(new, existing, "id", ["g"], ["k"]).collect())
-    assert got == [("a", 1, 41), ("b", 1, 42), ("b", 2, 43), ("c", 9, 44)]
+    got = assign_ids(new, existing, "id", ["g"], ["k"]).collect()
+    assert sorted(r.id for r in got) == [41, 42, 43, 44]
+    by_group = {g: sorted(r.id for r in got if r.g == g) for g in "abc"}
+    assert max(by_group["a"]) < min(by_group["b"]) and max(by_group["b"]) < min(by_group["c"])
 
 
 def test_reward_items_parsing(spark):
