@@ -154,12 +154,12 @@ def validate_relational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.window_consumption(t.ledger(), t.rounds(), t.balances())
+    return ledger.window_consumption(t.raw("resource_ledger"), t.rounds(), t.balances())
 
 
 def pbn_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.pbn_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog())
+    return ledger.pbn_shortfall(t.raw("resource_ledger"), t.rounds(), t.balances(), t.countries(), t.catalog())
 
 
 def classify_staples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,28 +168,28 @@ def classify_staples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staple_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.staple_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog())
+    return ledger.staple_shortfall(t.raw("resource_ledger"), t.rounds(), t.balances(), t.countries(), t.catalog())
 
 
 def debt_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.debt_streak(t.ledger(), t.rounds())
+    return ledger.debt_streak(t.raw("resource_ledger"), t.rounds())
 
 
 def streak_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.streak_elimination(t.ledger(), t.rounds(), t.balances(), t.countries(),
+    return ledger.streak_elimination(t.raw("resource_ledger"), t.rounds(), t.balances(), t.countries(),
                                      t.catalog(), t.memberships())
 
 
 def debt_carry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.debt_carry_history(t.ledger(), t.rounds())
+    return ledger.debt_carry_history(t.raw("resource_ledger"), t.rounds())
 
 
 def debt_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.debt_counter(t.countries(), t.ledger(), t.rounds())
+    return ledger.debt_counter(t.countries(), t.raw("resource_ledger"), t.rounds())
 
 
 def counter_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,22 +198,22 @@ def counter_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspended_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.suspended_resources(t.ledger(), t.rounds())
+    return ledger.suspended_resources(t.raw("resource_ledger"), t.rounds())
 
 
 def round_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.round_resource_summary(t.ledger(), t.rounds())
+    return ledger.round_resource_summary(t.raw("resource_ledger"), t.rounds())
 
 
 def late_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.late_ledger_entries(t.ledger(), t.rounds())
+    return ledger.late_ledger_entries(t.raw("resource_ledger"), t.rounds())
 
 
 def checkpoint_debt_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ledger.checkpoint_debt_report(t.ledger(), t.rounds())
+    return ledger.checkpoint_debt_report(t.raw("resource_ledger"), t.rounds())
 
 
 # ---------------------------------------------------------------- production and stock
@@ -235,12 +235,12 @@ def active_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_production(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return production.building_production(t.building_lines(), t.balances(), t.ledger(), t.rounds())
+    return production.building_production(t.building_lines(), t.balances(), t.raw("resource_ledger"), t.rounds())
 
 
 def periodic_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return production.periodic_grant(t.balances(), t.catalog(), t.ledger(), t.rounds())
+    return production.periodic_grant(t.balances(), t.catalog(), t.raw("resource_ledger"), t.rounds())
 
 
 def settle_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,12 +250,12 @@ def settle_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return production.cap_balances(t.balances(), t.ledger(), t.rounds(), t.catalog())
+    return production.cap_balances(t.balances(), t.raw("resource_ledger"), t.rounds(), t.catalog())
 
 
 def flag_overproduction(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return production.flag_overproduction(t.ledger(), t.balances(), t.catalog())
+    return production.flag_overproduction(t.raw("resource_ledger"), t.balances(), t.catalog())
 
 
 def explode_rewards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,22 @@ FOOD_PATTERN = "ALI"
 ENERGY_PATTERN = "ENERG"
 
 
-def numbered_entries(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Ledger entries with the round ``numero`` they belong to; entries matching no
-    round or a null number are dropped."""
+def unique_entries(ledger: DataFrame, *columns: str) -> DataFrame:
+    """One row per entry id with the given columns.
+
+    Repeated entries are exact copies, so distinct projected rows are one per id;
+    projecting first keeps long remarks out of the shuffle, and ``distinct`` runs as
+    a hash aggregation (``dropDuplicates`` would buffer text columns and sort)."""
+    cols = list(dict.fromkeys(["id_consumo_registro", *columns]))
+    return ledger.select(*cols).distinct()
+
+
+def numbered_entries(ledger: DataFrame, rounds: DataFrame, *columns: str) -> DataFrame:
+    """Distinct ledger entries (id, game, round and ``columns``) with the round
+    ``numero`` they belong to; entries matching no round or a null number are dropped."""
     r = rounds.select("id_ronda", "codigo_partida", "numero").filter(F.col("numero").isNotNull())
-    return ledger.join(r, ["id_ronda", "codigo_partida"])
+    e = unique_entries(ledger, "codigo_partida", "id_ronda", *columns)
+    return e.join(r, ["id_ronda", "codigo_partida"])
 
 
 def checkpoints(rounds: DataFrame) -> DataFrame:
@@ -51,7 +62,8 @@ def debt_of_gap(minimum: int, consumed, rate: Decimal = DEBT_RATE):
 
 def window_totals(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
     """Units consumed per account and checkpoint window (only windows with entries)."""
-    e = numbered_entries(ledger.filter(F.col("id_recurso").isNotNull()), rounds)
+    e = numbered_entries(ledger.filter(F.col("id_recurso").isNotNull()), rounds, "id_pais", "id_recurso",
+                         "unidades_consumidas")
     e = e.withColumn("checkpoint", checkpoint_of("numero")).filter(F.col("checkpoint") > 0)
     return e.groupBy(*ACCOUNT, "checkpoint").agg(
         F.sum("unidades_consumidas").cast("long").alias("consumo"))
@@ -145,7 +157,7 @@ def streaks(values: DataFrame) -> DataFrame:
 
 
 def debt_streak(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
-    return streaks(checkpoint_values(numbered_entries(ledger, rounds)))
+    return streaks(checkpoint_values(numbered_entries(ledger, rounds, "id_pais", "id_recurso", "deuda_generada")))
 
 
 def streak_elimination(ledger: DataFrame, rounds: DataFrame, balances: DataFrame,
@@ -157,7 +169,8 @@ def streak_elimination(ledger: DataFrame, rounds: DataFrame, balances: DataFrame
         F.col("id_recurso").isNotNull())
     synthetic = short.select(*ACCOUNT, F.col("checkpoint").alias("numero"),
                              F.col("deuda").alias("deuda_generada"))
-    logged = numbered_entries(ledger, rounds).select(*ACCOUNT, "numero", "deuda_generada")
+    logged = numbered_entries(ledger, rounds, "id_pais", "id_recurso", "deuda_generada").select(
+        *ACCOUNT, "numero", "deuda_generada")
     s = streaks(checkpoint_values(logged.unionByName(synthetic)))
     hit = short.select(*ACCOUNT, "checkpoint").join(s, [*ACCOUNT, "checkpoint"]).filter(
         F.col("racha") > limit)
@@ -192,7 +205,8 @@ aggregate(
 def debt_carry_history(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
     """Compounding debt per account over all its checkpoints (an ordered fold per
     account; one account's checkpoints are few, so its history fits one row)."""
-    e = numbered_entries(ledger.filter(F.col("id_recurso").isNotNull()), rounds)
+    e = numbered_entries(ledger.filter(F.col("id_recurso").isNotNull()), rounds, "id_pais", "id_recurso",
+                         "deuda_generada")
     e = e.filter(is_checkpoint("numero"))
     gaps = e.groupBy(*ACCOUNT, F.col("numero").cast("int").alias("checkpoint")).agg(
         F.sum("deuda_generada").cast("long").alias("gap"))
@@ -207,7 +221,8 @@ SETTLEMENT_KINDS = ("consumo", "consumo_pbn")
 def debt_counter(countries: DataFrame, ledger: DataFrame, rounds: DataFrame) -> DataFrame:
     """Each country's debt counter after the settlements of its game's latest
     checkpoint: each settlement in debt adds one, a clean one resets it."""
-    e = numbered_entries(ledger.filter(F.col("tipo_registro").isin(*SETTLEMENT_KINDS)), rounds)
+    e = numbered_entries(ledger.filter(F.col("tipo_registro").isin(*SETTLEMENT_KINDS)), rounds, "id_pais",
+                         "id_recurso", "deuda_generada", "tipo_registro", "id_origen")
     latest = checkpoints(rounds).groupBy("codigo_partida").agg(F.max("checkpoint").alias("numero"))
     e = e.join(latest, ["codigo_partida", "numero"])
     order = [F.when(F.col("tipo_registro") == "consumo", 0).otherwise(1),
@@ -256,7 +271,9 @@ def round_resource_summary(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
     """Per game, round number and resource: produced, consumed, owed, entries,
     countries and suspended entries."""
     r = rounds.select("id_ronda", "codigo_partida", "numero")
-    e = ledger.join(r, ["id_ronda", "codigo_partida"])
+    e = unique_entries(ledger, "codigo_partida", "id_ronda", "id_recurso", "id_pais", "unidades_producidas",
+                       "unidades_consumidas", "deuda_generada", "produccion_suspendida")
+    e = e.join(r, ["id_ronda", "codigo_partida"])
     per_country = e.groupBy("codigo_partida", "numero", "id_recurso", "id_pais").agg(
         F.sum("unidades_producidas").alias("p"), F.sum("unidades_consumidas").alias("c"),
         F.sum("deuda_generada").alias("d"), F.count("*").alias("n"),
@@ -282,7 +299,7 @@ def late_ledger_entries(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
 
 def checkpoint_debt_report(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
     """Per game and checkpoint: total debt and countries and accounts owing."""
-    e = numbered_entries(ledger, rounds).filter(is_checkpoint("numero"))
+    e = numbered_entries(ledger, rounds, "id_pais", "id_recurso", "deuda_generada").filter(is_checkpoint("numero"))
     owing = F.col("deuda_generada") > 0
     per_account = e.groupBy("codigo_partida", "numero", "id_pais", "id_recurso").agg(
         F.sum("deuda_generada").alias("d"), F.max(owing.cast("int")).alias("owes"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_checkpoint
 from ledgerlens.operators.balances import capped_running_balance, storage_cap
-from ledgerlens.plans.ledger import ACCOUNT, latest_rounds
+from ledgerlens.plans.ledger import ACCOUNT, latest_rounds, unique_entries
 
 # Units granted to every PBN account at each checkpoint.
 PBN_GRANT = 10000
@@ -127,6 +127,7 @@ def cap_balances(balances: DataFrame, ledger: DataFrame, rounds: DataFrame, cata
     storage cap after every change; one row per changed account."""
     latest = latest_rounds(rounds).select("codigo_partida", "id_ronda")
     e = ledger.filter(F.col("id_recurso").isNotNull()).join(latest, ["codigo_partida", "id_ronda"])
+    e = unique_entries(e, *ACCOUNT, "unidades_producidas", "unidades_consumidas")
     acc = _accounts(balances).withColumnRenamed("cantidad", "opening")
     caps = catalog.select("id_recurso", "codigo_partida",
                           storage_cap(F.col("limite_produccion")).alias("cap")).dropDuplicates(
@@ -147,8 +148,8 @@ def flag_overproduction(ledger: DataFrame, balances: DataFrame, catalog: DataFra
     limits = catalog.select("id_recurso", "codigo_partida", "limite_produccion").dropDuplicates(
         ["id_recurso", "codigo_partida"])
     limits = limits.join(balances.select(*ACCOUNT).distinct(), ["id_recurso", "codigo_partida"])
-    e = ledger.select("id_consumo_registro", *ACCOUNT, "unidades_producidas", "produccion_suspendida",
-                      "observacion").join(limits, ACCOUNT, "left")
+    e = unique_entries(ledger, *ACCOUNT, "unidades_producidas", "produccion_suspendida",
+                       "observacion").join(limits, ACCOUNT, "left")
     checked = (F.col("unidades_producidas") > 0) & F.col("limite_produccion").isNotNull()
     over = checked & (F.col("unidades_producidas") > F.col("limite_produccion"))
     flag = (F.when(over, F.lit("S"))

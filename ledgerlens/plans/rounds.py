@@ -105,7 +105,8 @@ def close_round_stock(balances: DataFrame, catalog: DataFrame, countries: DataFr
     blocks = countries.filter(F.col("estado") == "ACTIVO").select(
         "codigo_partida", "id_pais", F.round("manzanas_ciudad", 0).cast("long").alias("need")).dropDuplicates(
         ["codigo_partida", "id_pais"])
-    numbered = L.numbered_entries(ledger, rounds)
+    numbered = L.numbered_entries(ledger, rounds, "id_pais", "id_recurso", "tipo_registro", "id_origen",
+                                  "deuda_generada")
     settlements = []
     for step in range(1, passes + 2):
         pbn = step == passes + 1
