@@ -402,33 +402,29 @@ def ingest_chats(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_out(spark: SparkSession, out_dir: str | None, label: str) -> str:
-    return output_folder(spark, out_dir, label)
-
-
 def stream_ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _stream_out(spark, out_dir, "stream_ingest_messages")
+    out = output_folder(spark, out_dir, "stream_ingest_messages")
     src = stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet")
     stream_jobs.stream_ingest_messages(src, out)
     return stream_jobs.ingested_messages(spark, out)
 
 
 def stream_chat_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _stream_out(spark, out_dir, "stream_chat_counters")
+    out = output_folder(spark, out_dir, "stream_chat_counters")
     stream_jobs.stream_chat_counters(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
     return stream_jobs.current_table(spark, out, ["chat_id"]).select(
         "chat_id", "mensajes", "publicos", "privados", "likes", "denuncias", "ultimo")
 
 
 def stream_top_senders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _stream_out(spark, out_dir, "stream_top_senders")
+    out = output_folder(spark, out_dir, "stream_top_senders")
     stream_jobs.stream_top_senders(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
     return stream_jobs.current_table(spark, f"{out}/leaders", ["chat_id"]).select(
         "chat_id", "alias", "mensajes_enviados")
 
 
 def stream_ledger_debt_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _stream_out(spark, out_dir, "stream_ledger_debt_totals")
+    out = output_folder(spark, out_dir, "stream_ledger_debt_totals")
     src = stream_jobs.ledger_stream(spark, data_dir, pattern="resource_ledger.parquet")
     stream_jobs.stream_ledger_debt_totals(src, out)
     return stream_jobs.current_table(spark, out, ["codigo_partida", "id_pais"]).select(
@@ -436,7 +432,7 @@ def stream_ledger_debt_totals(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _stream_out(spark, out_dir, "stream_hourly_activity")
+    out = output_folder(spark, out_dir, "stream_hourly_activity")
     stream_jobs.stream_hourly_activity(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
     return stream_jobs.current_table(spark, out, ["chat_id", "hora"]).select("chat_id", "hora", "mensajes", "remitentes")
 

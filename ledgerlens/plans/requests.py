@@ -256,10 +256,14 @@ def barter_requests(t: Ledgers) -> DataFrame:
 
 
 def barter_locks(b: DataFrame) -> DataFrame:
+    """A barter that may be accepted writes its four accounts; one whose later checks
+    already fail only reads the two giving accounts to pick its refusal code."""
     g = F.col("codigo_partida")
-    keys = F.array(account_lock(g, F.col("o"), F.col("ro")), account_lock(g, F.col("d"), F.col("ro")),
-                   account_lock(g, F.col("o"), F.col("rd")), account_lock(g, F.col("d"), F.col("rd")))
-    return b.select("seq", F.explode(F.array_distinct(keys)).alias("lock"))
+    give = [account_lock(g, F.col("o"), F.col("ro")), account_lock(g, F.col("d"), F.col("rd"))]
+    receive = [account_lock(g, F.col("d"), F.col("ro")), account_lock(g, F.col("o"), F.col("rd"))]
+    writer = F.col("late_code").isNull()
+    keys = F.when(writer, F.array(*give, *receive)).otherwise(F.array(*give))
+    return b.select("seq", F.explode(F.array_distinct(keys)).alias("lock"), writer.alias("writer"))
 
 
 def barter_decide(ready: DataFrame, state: DataFrame) -> DataFrame:
@@ -341,13 +345,17 @@ def settle_all_requests(t: Ledgers) -> tuple[DataFrame, DataFrame]:
         "seq", "codigo_partida", "id_pais", "recompensa"))
     barters = barter_requests(t)
     g = F.col("codigo_partida")
+    yes = F.lit(True)
     locks = reduce(DataFrame.unionByName, [
-        lines.select("seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock")),
-        builds.select("seq", F.concat_ws("|", F.lit("t"), g, F.col("id_pais").cast("string"),
-                                         F.col("id_construccion_tipo").cast("string")).alias("lock")),
-        claim_items.select("seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock")),
+        lines.select("seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock"), yes.alias("writer")),
+        builds.filter(F.col("_has_costs")).select("seq", F.concat_ws(
+            "|", F.lit("t"), g, F.col("id_pais").cast("string"),
+            F.col("id_construccion_tipo").cast("string")).alias("lock"), yes.alias("writer")),
+        claim_items.select("seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock"),
+                           yes.alias("writer")),
         claims.select("seq", F.concat_ws("|", F.lit("l"), g, F.col("id_pais").cast("string"),
-                                         F.col("id_logro").cast("string")).alias("lock")),
+                                         F.col("id_logro").cast("string")).alias("lock"),
+                      (F.col("static_code").isNull() & F.col("_held").isNull()).alias("writer")),
         barter_locks(barters.filter(F.col("early_code").isNull()))])
     locks = _persist(locks)
     kinds = [builds.select("seq"), claims.select("seq"), barters.select("seq")]

@@ -53,9 +53,3 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point SparkContext checkpoints at the work folder, so ``checkpoint()`` works."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark))
