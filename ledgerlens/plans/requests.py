@@ -339,6 +339,11 @@ def settle_all_requests(t: Ledgers) -> tuple[DataFrame, DataFrame]:
     credit and the achievement key; barters lock their four accounts. Returns
     (decisions, new balances)."""
     builds, lines = build_requests(t)
+    # A build of a type the country already owns in stored data can never be accepted:
+    # it only reads its cost accounts to pick its refusal code.
+    stored = owned_types(t.building_lines).withColumnRenamed("_owned", "_stored")
+    builds = builds.join(stored, ["codigo_partida", "id_pais", "id_construccion_tipo"], "left").withColumn(
+        "_writer", F.col("_has_costs") & F.col("_stored").isNull()).drop("_stored")
     builds, lines = _persist(builds), _persist(lines)
     claims = award_claims(t)
     claim_items = reward_items(claims.filter(F.col("static_code").isNull()).select(
@@ -347,10 +352,11 @@ def settle_all_requests(t: Ledgers) -> tuple[DataFrame, DataFrame]:
     g = F.col("codigo_partida")
     yes = F.lit(True)
     locks = reduce(DataFrame.unionByName, [
-        lines.select("seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock"), yes.alias("writer")),
+        lines.join(builds.select("seq", "_writer"), "seq").select(
+            "seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock"), F.col("_writer").alias("writer")),
         builds.filter(F.col("_has_costs")).select("seq", F.concat_ws(
             "|", F.lit("t"), g, F.col("id_pais").cast("string"),
-            F.col("id_construccion_tipo").cast("string")).alias("lock"), yes.alias("writer")),
+            F.col("id_construccion_tipo").cast("string")).alias("lock"), F.col("_writer").alias("writer")),
         claim_items.select("seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock"),
                            yes.alias("writer")),
         claims.select("seq", F.concat_ws("|", F.lit("l"), g, F.col("id_pais").cast("string"),
