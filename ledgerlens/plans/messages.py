@@ -85,7 +85,7 @@ def private_thread(messages: DataFrame, chat_id: str = HOT_CHAT,
     """Private messages a user sent or received in one chat, oldest first.
 
     Without an alias, the chat's most active sender is used; it is found with a
-    one-row aggregate joined back, never collected to the driver.
+    one-row aggregate joined back, never collected to the Spark driver.
     """
     in_chat = messages.filter(F.col("chat_id") == chat_id)
     if alias is None:
