@@ -28,6 +28,9 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        # Message and chat times are UTC instants and reports bucket them by UTC day
+        # and hour, so the session must read and print times in UTC.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
