@@ -29,7 +29,9 @@ MESSAGE_OUTPUT = ["_id", "chat_id", "timestamp", "tipo_mensaje", "remitente_alia
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
                 pattern: str | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema. ``path`` is a folder (or a
-    single file); ``pattern`` restricts the file names picked up."""
+    single file); ``pattern`` restricts the file names picked up. Times are UTC
+    instants bucketed by UTC hour, so the session works in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
