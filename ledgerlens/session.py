@@ -37,16 +37,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, intermediate tables and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``; jobs that cut lineage or keep
-    streaming state need it to be set to storage every executor can reach.
+    streaming state need storage every executor can reach. Without that setting, a
+    folder inside the session's warehouse (``spark.sql.warehouse.dir``, where Spark
+    keeps managed tables) is used instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerlens_work"
     return path.rstrip("/")
 
 
