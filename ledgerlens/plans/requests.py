@@ -315,12 +315,15 @@ def settle_barter_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame,
     touched = barter_moves(pending).select(*ACCOUNT).distinct()
     state = _persist(t.balances.join(touched, ACCOUNT, "left_semi"))
     parts = [early]
-    while not pending.isEmpty():
-        ready = pending.join(ready_requests(barter_locks(pending)), "seq", "left_semi")
+    waiting = pending
+    while not waiting.isEmpty():
+        ready = waiting.join(ready_requests(barter_locks(waiting)), "seq", "left_semi")
         now = _persist(barter_decide(ready, state))
         parts.append(now)
         state = _persist(apply_changes(state, barter_moves(now.filter(F.col("error_code").isNull())), t.caps()))
-        pending = _persist(pending.join(now.select("seq"), "seq", "left_anti"))
+        # Still waiting: the stored barters minus every stored pass of decisions.
+        decided_ids = reduce(DataFrame.unionByName, [p.select("seq") for p in parts[1:]])
+        waiting = pending.join(decided_ids, "seq", "left_anti")
     decided = reduce(DataFrame.unionByName, parts)
     decisions = decided.select("seq", "codigo_partida", F.col("o").alias("id_pais"), "tipo_solicitud",
                                *_decision(F.col("error_code")))
