@@ -668,3 +668,7 @@ def resource_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.resource_outlook(t.raw("balances"), t.raw("resource_catalog"), t.raw("countries"),
                                     t.raw("building_lines"))
+
+
+def proposal_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msg_plans.proposal_market(Tables(spark, data_dir).raw("messages"))

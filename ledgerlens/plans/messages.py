@@ -359,3 +359,19 @@ def reconcile_chat_counters(chats: DataFrame, messages: DataFrame) -> DataFrame:
         st("total_likes").alias("guardado_likes"), z("likes").alias("real_likes"),
         st("total_denuncias").alias("guardado_denuncias"), z("denuncias").alias("real_denuncias"),
         F.col("ultimo").alias("ultimo_real"))
+
+
+def proposal_market(messages: DataFrame) -> DataFrame:
+    """Per chat and resource: how much is offered and requested in trade proposals.
+
+    Built on the flattened proposal items; items without a resource id are left out."""
+    items = trade_proposal_items(messages).filter(F.col("id_recurso").isNotNull())
+    offered = F.col("lado") == "ofrecido"
+    requested = F.col("lado") == "solicitado"
+    total = lambda cond, col: F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("long")
+    return items.groupBy("chat_id", "id_recurso").agg(
+        F.count_distinct("_id").alias("propuestas"),
+        total(offered, "cantidad").alias("unidades_ofrecidas"),
+        total(requested, "cantidad").alias("unidades_solicitadas"),
+        total(offered, "valor_estimado").alias("valor_ofrecido"),
+        total(requested, "valor_estimado").alias("valor_solicitado"))
