@@ -17,18 +17,22 @@ from ledgerlens.llm.repeats import Windows, runs, window_prints, without_repeats
 from ledgerlens.llm.storage import stored
 
 
+def shared_runs(docs: DataFrame, windows: Windows) -> DataFrame:
+    """The runs of windows whose anchor occurs in more than one document."""
+    found = runs(docs, windows)
+    blocks = (found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last").select("anchor"))
+    return found.join(blocks, "anchor")
+
+
 def duplicate_ranges(docs: DataFrame, windows: Windows) -> DataFrame:
     """Ranges of windows (doc_id, start, count) that also start in an earlier document."""
-    found = runs(docs, windows)
-    blocks = (found.groupBy("anchor")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-                   (F.min("content") < F.max("content")).alias("varied"))
-              .where("first < last").select("anchor", "varied"))
-    shared = stored(found.join(blocks, "anchor"), "factor-runs")
+    shared = stored(shared_runs(docs, windows), "factor-runs")
     sources = shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("source"))
+    varied = sources.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
     parsed = shared.join(sources, ["anchor", "content"])
     inside = parsed.where("source < doc_id").select("doc_id", "start", "count")
-    boundary = parsed.where("source = doc_id and varied").select("doc_id", "start", "count")
+    boundary = parsed.where("source = doc_id").join(varied, "anchor", "left_semi").select("doc_id", "start", "count")
 
     prints = window_prints(docs, boundary, windows)
     known = (prints.groupBy("print").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))

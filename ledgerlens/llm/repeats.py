@@ -63,9 +63,11 @@ def window_prints(docs: DataFrame, ranges: DataFrame, windows: Windows) -> DataF
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
+                text, first, count = flat_ranges(batch.column(2).slice(part.first, part.last - part.first))
+                if not len(text):
+                    continue
                 values, offsets = windows.values(part)
                 prints = Fingerprints(values)
-                text, first, count = flat_ranges(batch.column(2).slice(part.first, part.last - part.first))
                 at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 text = np.repeat(text, count)
                 where = at + offsets[text]
@@ -74,7 +76,9 @@ def window_prints(docs: DataFrame, ranges: DataFrame, windows: Windows) -> DataF
                      pa.array(prints.of(where, where + windows.length).view(np.int64))],
                     names=["doc_id", "start", "print"])
 
-    return texts_of(docs).join(by_document(ranges), "doc_id").mapInArrow(scan, "doc_id long, start int, print long")
+    # A left join, as in without_repeats, so that Spark can shuffle the texts once for both.
+    return texts_of(docs).join(by_document(ranges), "doc_id", "left").mapInArrow(
+        scan, "doc_id long, start int, print long")
 
 
 def flat_ranges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,9 @@ executors share, so a lost executor costs no more than its own tasks.
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and return that table."""
-    path = f"{shared_folder(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    """Write ``df`` to a new table in the shared folder and return that table.
+
+    Spark deletes the shuffle files of a finished step when the driver collects its
+    garbage, which can take long. Collecting it here keeps the disk use of a job near that
+    of its largest step, provided that callers hold no table of the steps before."""
+    spark, schema = df.sparkSession, df.schema
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
     _written.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    del df
+    spark._jsc.sc().listenerBus().waitUntilEmpty(60_000)  # its events hold the finished plan
+    for _ in range(2):
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.3)
+    return spark.read.schema(schema).parquet(path)
 
 
 def discard(spark: SparkSession) -> None:
