@@ -99,6 +99,22 @@ def postings(sets: DataFrame) -> DataFrame:
             .select("doc_id", "p.coordinate", "p.value"))
 
 
+def shared_sizes(whole: DataFrame) -> DataFrame:
+    """How many shingles of each set any other set has as well: doc_id and shared."""
+    private = (whole.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+               .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+               .groupBy("doc_id").agg(F.count("*").alias("private")))
+    return whole.join(private, "doc_id", "left").select(
+        "doc_id", (F.size("shingles") - F.coalesce("private", F.lit(0))).alias("shared"))
+
+
+def _can_reach(percent: int, n_a: str, shared_a: str, n_b: str, shared_b: str) -> Column:
+    """Whether two sets can be similar enough if they share all that they share with anyone.
+    In a large group of copies, each changed in its own places, this spares most pairs."""
+    both = F.least(shared_a, shared_b)
+    return 100 * both >= percent * (F.col(n_a) + F.col(n_b) - both)
+
+
 def _matches(a: str, b: str) -> Column:
     """In how many coordinates two signatures agree."""
     return F.expr(f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), same -> same))")
@@ -131,13 +147,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     candidates = posted.select("doc_id").distinct()
     whole = stored(full_sets(texts_of(docs).join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle),
                    "shingle-sets")
-    signed_candidates = sets.select("doc_id", "n_shingles", "signature")
+    signed_candidates = stored(sets.select("doc_id", "n_shingles", "signature").join(shared_sizes(whole), "doc_id")
+                               .where(100 * F.col("shared") >= percent * F.col("n_shingles")), "signed-candidates")
 
     def alike(pairs: DataFrame) -> DataFrame:
         one, two = (signed_candidates.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_n"),
-                                             F.col("signature").alias(f"{x}_signature")) for x in "ab")
+                                             F.col("shared").alias(f"{x}_shared"), F.col("signature").alias(f"{x}_signature")) for x in "ab")
         near = (pairs.join(one, "a").join(two, "b")
-                .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+                .where(_can_reach(percent, "a_n", "a_shared", "b_n", "b_shared"))
                 .where(_matches("a_signature", "b_signature") >= LEAST_MATCHES).select("a", "b"))
         return confirmed(near, whole, percent)
 
@@ -147,7 +164,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
                          .distinct()), "near-links")
     groups = components(links)
 
-    apart = posted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    apart = posted.join(signed_candidates.select("doc_id"), "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         *place, "doc_id", F.coalesce("component", "doc_id").alias("component"))
     per_place = apart.groupBy(*place, "component").agg(F.count("*").alias("n")).groupBy(*place).agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
@@ -156,8 +173,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     missed = (a.join(b, [F.col("a.coordinate") == F.col("b.coordinate"), F.col("a.value") == F.col("b.value"),
                          F.col("a.component") != F.col("b.component"),
                          (F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")),
-                         100 * F.least("a.n_shingles", "b.n_shingles")
-                         >= percent * F.greatest("a.n_shingles", "b.n_shingles"),
+                         _can_reach(percent, "a.n_shingles", "a.shared", "b.n_shingles", "b.shared"),
                          _matches("a.signature", "b.signature") >= LEAST_MATCHES])
               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     more = stored(confirmed(missed, whole, percent), "near-links")

@@ -67,7 +67,7 @@ def duplicate_ranges(docs: DataFrame, windows: Windows, batches: int) -> DataFra
     return whole.select("doc_id", "start", "count").unionByName(single)
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 400, gram: int = 128, batches: int = 4) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 400, gram: int = 256, batches: int = 4) -> DataFrame:
     """Remove every byte covered by ``window`` bytes that also start anywhere else, in the
     same document or another; overlapping occurrences count. Strings are judged on the
     input, and matches never cross documents.
