@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.repeats import texts_of
 from ledgerlens.llm.sequences import PUNCTUATION, Slice, slices
+from ledgerlens.llm.storage import stored
 
 FEATURES = 1 << 18
 STEMS = (4, 6)
@@ -59,14 +60,6 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def telling_features(words: np.ndarray, document: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Which features occur in toxic documents clearly more often than chance allows."""
-    pairs = np.unique(document.astype(np.int64) * FEATURES + words)
-    owner, feature = np.divmod(pairs, FEATURES)
-    n, toxic, mean = np.bincount(feature, minlength=FEATURES), np.bincount(feature, label[owner], FEATURES), label.mean()
-    return (n >= LEAST_DOCUMENTS) & (toxic - n * mean >= LEAST_EXCESS * np.sqrt(n * mean * (1 - mean)))
-
-
 def fit(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np.ndarray,
         steps: int = 80, rate: float = 0.25, decay: float = 1e-4) -> SentenceModel:
     """Fit word weights by Adam on the noisy-or likelihood of the document labels. Both
@@ -74,8 +67,6 @@ def fit(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np
     model = SentenceModel(np.zeros(FEATURES), -5.0)
     if not len(words) or label.min() == label.max():
         return model
-    known = telling_features(words, document[sentence], label)[words]
-    words, sentence = words[known], sentence[known]
     share = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean())) / len(label)
     first, second = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
@@ -92,36 +83,58 @@ def fit(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np
     return model
 
 
+def telling_features(labelled: DataFrame) -> np.ndarray:
+    """Which features occur in toxic documents clearly more often than chance allows."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                features, sentence, text, _ = sentence_words(part)
+                owner, feature = np.divmod(np.unique(text[sentence].astype(np.int64) * FEATURES + features), FEATURES)
+                yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(owner + part.first)),
+                                                  pa.array(feature, pa.int32())], names=["toxic", "feature"])
+
+    documents, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
+    mean = (toxic or 0) / max(documents, 1)
+    excess = F.col("toxic") - F.col("n") * mean
+    found = (labelled.mapInArrow(scan, "toxic int, feature int").groupBy("feature")
+             .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+             .where((F.col("n") >= LEAST_DOCUMENTS) & (excess >= LEAST_EXCESS * F.sqrt(F.col("n") * mean * (1 - mean))))
+             .select("feature").toArrow())
+    known = np.zeros(FEATURES, bool)
+    known[found.column(0).to_numpy()] = True
+    return known
+
+
 def train(docs: DataFrame, labels: DataFrame, most_documents: int = 12_000) -> SentenceModel:
     """Learn from ``labels`` (doc_id and toxic). At most ``most_documents`` labelled
-    documents are used, chosen by a hash of their id; that bounds what the driver holds."""
+    documents are used, chosen by a hash of their id. The driver only gets their number of
+    sentences and the telling features in them."""
     chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
               .dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents))
+    labelled = stored(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    known = telling_features(labelled)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                words, sentence, text, _ = sentence_words(part)
-                cut = np.searchsorted(text[sentence], np.arange(part.last - part.first + 1)) if len(words) else \
-                    np.zeros(part.last - part.first + 1, int)
+                features, sentence, text, _ = sentence_words(part)
+                n = part.last - part.first
+                features, sentence = features[known[features]], sentence[known[features]]
+                first = np.searchsorted(text, np.arange(n + 1))
+                cut = np.searchsorted(sentence, first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(2).slice(part.first, part.last - part.first)] +
-                    [pa.array([x[a:b].astype("<i4").tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())
-                     for x in (words, sentence)], names=["toxic", "words", "sentence"])
-
-    rows = texts_of(docs).join(F.broadcast(chosen), "doc_id").mapInArrow(
-        scan, "toxic int, words binary, sentence binary").toArrow()
-    words = [np.frombuffer(w, "<i4") for w in rows.column("words").to_pylist()]
-    sentences, document, n = [], [], 0
-    for i, s in enumerate(rows.column("sentence").to_pylist()):
-        own = np.frombuffer(s, "<i4")
-        if len(own):
-            sentences.append(own - own[0] + n)
-            document.append(np.full(own[-1] - own[0] + 1, i))
-            n += len(document[-1])
+                    [batch.column(2).slice(part.first, n), pa.array(np.diff(first), pa.int32()),
+                     *(pa.array([x[a:b].astype("<i4").tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())
+                       for x in (features, sentence - np.repeat(first[:-1], np.diff(cut))))],
+                    names=["toxic", "sentences", "features", "sentence"])
+
+    rows = labelled.mapInArrow(scan, "toxic int, sentences int, features binary, sentence binary").toArrow()
+    counts = rows.column("sentences").to_numpy().astype(np.int64)
+    features, sentence = ([np.frombuffer(x, "<i4") for x in rows.column(c).to_pylist()] for c in ("features", "sentence"))
     none = np.zeros(0, np.int64)
-    return fit(np.concatenate(words or [none]), np.concatenate(sentences or [none]), np.concatenate(document or [none]),
-               rows.column("toxic").to_numpy())
+    return fit(np.concatenate(features or [none]),
+               np.concatenate([s + n for s, n in zip(sentence, np.cumsum(counts) - counts)] or [none]),
+               np.repeat(np.arange(len(counts)), counts), rows.column("toxic").to_numpy())
 
 
 def score(docs: DataFrame, model: SentenceModel, offending: float = 0.5) -> DataFrame:
