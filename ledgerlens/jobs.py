@@ -7,6 +7,7 @@ Jobs that change tables write their outputs under the session's shared work fold
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -404,28 +405,28 @@ def ingest_chats(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "stream_ingest_messages")
-    src = stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet")
+    src = stream_jobs.message_stream(spark, stream_jobs.table_path(data_dir, "messages"))
     stream_jobs.stream_ingest_messages(src, out)
     return stream_jobs.ingested_messages(spark, out)
 
 
 def stream_chat_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "stream_chat_counters")
-    stream_jobs.stream_chat_counters(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
+    stream_jobs.stream_chat_counters(stream_jobs.message_stream(spark, stream_jobs.table_path(data_dir, "messages")), out)
     return stream_jobs.current_table(spark, out, ["chat_id"]).select(
         "chat_id", "mensajes", "publicos", "privados", "likes", "denuncias", "ultimo")
 
 
 def stream_top_senders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "stream_top_senders")
-    stream_jobs.stream_top_senders(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
+    stream_jobs.stream_top_senders(stream_jobs.message_stream(spark, stream_jobs.table_path(data_dir, "messages")), out)
     return stream_jobs.current_table(spark, f"{out}/leaders", ["chat_id"]).select(
         "chat_id", "alias", "mensajes_enviados")
 
 
 def stream_ledger_debt_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "stream_ledger_debt_totals")
-    src = stream_jobs.ledger_stream(spark, data_dir, pattern="resource_ledger.parquet")
+    src = stream_jobs.ledger_stream(spark, stream_jobs.table_path(data_dir, "resource_ledger"))
     stream_jobs.stream_ledger_debt_totals(src, out)
     return stream_jobs.current_table(spark, out, ["codigo_partida", "id_pais"]).select(
         "codigo_partida", "id_pais", "deuda", "consumidas", "producidas", "entradas")
@@ -433,7 +434,7 @@ def stream_ledger_debt_totals(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "stream_hourly_activity")
-    stream_jobs.stream_hourly_activity(stream_jobs.message_stream(spark, data_dir, pattern="messages.parquet"), out)
+    stream_jobs.stream_hourly_activity(stream_jobs.message_stream(spark, stream_jobs.table_path(data_dir, "messages")), out)
     return stream_jobs.current_table(spark, out, ["chat_id", "hora"]).select("chat_id", "hora", "mensajes", "remitentes")
 
 
@@ -467,7 +468,9 @@ def _ledger_so_far(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     led = t.ledger()
     try:
         extra = spark.read.schema(led.schema).parquet(f"{out}/resource_ledger_new")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return led
     return led.unionByName(extra).dropDuplicates(["id_consumo_registro"])
 

@@ -33,12 +33,10 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
 
     Iterative jobs use this between steps: the re-read table starts a fresh plan, with
     no lineage and no constraints carried from earlier steps (checkpointed relations
-    keep theirs, and those sets grow step after step). Partitions are merged to the
-    shuffle width first, so the task count does not grow with the number of steps."""
+    keep theirs, and those sets grow step after step)."""
     spark = df.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, label)
-    df.coalesce(width).write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -229,7 +229,7 @@ def barter_requests(t: Ledgers) -> DataFrame:
         F.col("recurso_destino").alias("rd"), F.col("cantidad_destino").alias("qd"))
     tr = t.transports.select(F.col("id_medio_transporte").alias("transporte"),
                              F.col("capacidad_carga_maxima").alias("capacity")).dropDuplicates(["transporte"])
-    r = r.join(F.broadcast(tr), "transporte", "left")
+    r = r.join(tr, "transporte", "left")
     carriers = t.countries.select("codigo_partida", F.col("id_pais").alias("carrier")).withColumn("_carrier", F.lit(True))
     r = r.join(carriers, ["codigo_partida", "carrier"], "left")
     stored = t.balances.select(*ACCOUNT).withColumn("_acc", F.lit(True))

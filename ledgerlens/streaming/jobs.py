@@ -26,6 +26,12 @@ MESSAGE_OUTPUT = ["_id", "chat_id", "timestamp", "tipo_mensaje", "remitente_alia
                   "estado", "contenido_tipo", "total_likes", "total_denuncias"]
 
 
+def table_path(folder: str, name: str) -> str:
+    """The stream path of a stored table. As a pattern it fits a single file as well as a
+    folder of part files; a plain path would only do for the folder."""
+    return f"{folder}/{name}.parque[t]"
+
+
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None,
                 pattern: str | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema. ``path`` is a folder (or a

@@ -65,3 +65,16 @@ def test_ledger_stream_totals(spark, sf001, tmp_path):
     got = S.current_table(spark, str(out), ["codigo_partida", "id_pais"]).select(
         "codigo_partida", "id_pais", "deuda", "consumidas", "producidas", "entradas")
     assert_same_rows(got, duck(sf001), reference_sql("stream_ledger_debt_totals"), "stream_ledger_debt_totals")
+
+
+@pytest.mark.parametrize("job", ["stream_ingest_messages", "stream_chat_counters", "stream_top_senders",
+                                 "stream_ledger_debt_totals", "stream_hourly_activity"])
+def test_streams_read_single_files_and_folders_alike(spark, sf001, tmp_path, job):
+    from ledgerlens import jobs
+
+    for table in ("messages", "resource_ledger"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    of_file, of_folder = (getattr(jobs, job)(spark, folder, f"{tmp_path}/{i}")
+                          for i, folder in enumerate((sf001, str(tmp_path))))
+    assert of_file.count() > 0
+    assert of_file.exceptAll(of_folder).isEmpty() and of_folder.exceptAll(of_file).isEmpty()
