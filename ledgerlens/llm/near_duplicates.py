@@ -5,9 +5,9 @@ comparison. Each remaining set posts itself under its signature's coordinate-val
 Similar sets agree in most coordinates, hence share one of the pairs that are left when
 the most frequent ones are skipped; long postings of common phrases are never merged.
 
-Within a posting, sets are first compared with one of them only. That joins a group of
-thousands of near copies without comparing them all; what it leaves apart is then
-compared in full. Every link is decided on the whole sets.
+Within a posting, sets are first compared with one of them only: the one with the smallest
+part of its own, which lies nearest to the others. That joins a group of thousands of near
+copies without comparing them all; what it leaves apart is then compared in full. Every link is decided on the whole sets.
 """
 
 from __future__ import annotations
@@ -159,8 +159,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
         return confirmed(near, whole, percent)
 
     place = ["coordinate", "value"]
-    first = posted.groupBy(*place).agg(F.min("doc_id").alias("a"))
-    links = stored(alike(posted.join(first, place).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
+    able = posted.join(signed_candidates.select("doc_id", (1 - F.col("shared") / F.col("n_shingles")).alias("own")), "doc_id")
+    hubs = able.groupBy(*place).agg(F.min(F.struct("own", "doc_id")).alias("hub")).select(*place, "hub.doc_id")
+    links = stored(alike(able.drop("own").join(hubs.withColumnRenamed("doc_id", "hub"), place).where("hub != doc_id")
+                         .select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
                          .distinct()), "near-links")
     groups = components(links)
 

@@ -209,3 +209,23 @@ def test_conversations_survive_formatting(spark):
     windows = [r for r in chat_format.format_windows(table).collect() if r.conv_id == 1]
     assert len(windows) > 5 and all(w.text.startswith("<|im_start|>system\n") for w in windows)
     assert chat_format.format_report(table.limit(0)).count() == 0
+
+
+def test_many_changed_copies_are_grouped_by_their_links(spark):
+    pick = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(50):  # made-up copies of one text, each changed in up to five places
+        words = list(base)
+        for place in pick.sample(range(120), i % 6):
+            words[place] = f"x{pick.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(t.split()[s:s + 3]) for s in range(118)} for i, t in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    found = near_duplicates.group_report(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {i: r[1] for i, r in _result(found).items()} == group
