@@ -5,8 +5,8 @@ comparison. Each remaining set posts itself under its signature's coordinate-val
 Similar sets agree in most coordinates, hence share one of the pairs that are left when
 the most frequent ones are skipped; long postings of common phrases are never merged.
 
-Within a posting, sets are first compared with one of them only: the one with the smallest
-part of its own, which lies nearest to the others. That joins a group of thousands of near
+The set with the smallest part of its own, which lies nearest to the others, is the hub of
+a posting. Each set is first compared with one hub only, the one it meets most often. That joins a group of thousands of near
 copies without comparing them all; what it leaves apart is then compared in full. Every link is decided on the whole sets.
 """
 
@@ -160,9 +160,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
 
     place = ["coordinate", "value"]
     able = posted.join(signed_candidates.select("doc_id", (1 - F.col("shared") / F.col("n_shingles")).alias("own")), "doc_id")
-    hubs = able.groupBy(*place).agg(F.min(F.struct("own", "doc_id")).alias("hub")).select(*place, "hub.doc_id")
-    links = stored(alike(able.drop("own").join(hubs.withColumnRenamed("doc_id", "hub"), place).where("hub != doc_id")
-                         .select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
+    hubs = able.groupBy(*place).agg(F.min(F.struct("own", "doc_id")).alias("hub")).select(
+        *place, F.col("hub.doc_id").alias("hub"), F.col("hub.own").alias("hub_own"))
+    nearest = (able.drop("own").join(hubs, place).where("hub != doc_id")
+               .groupBy("doc_id", "hub", "hub_own").agg(F.count("*").alias("n"))
+               .groupBy("doc_id").agg(F.max_by("hub", F.struct("n", -F.col("hub_own"), "hub")).alias("hub")))
+    links = stored(alike(nearest.select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
                          .distinct()), "near-links")
     groups = components(links)
 
