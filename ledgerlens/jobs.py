@@ -463,44 +463,62 @@ def _caps(t: Tables) -> DataFrame:
     return t.catalog().select("id_recurso", "codigo_partida", (F.col("limite_produccion") * 3).alias("cap"))
 
 
-def _ledger_so_far(spark: SparkSession, t: Tables, out: str) -> DataFrame:
-    """The stored ledger plus entries a previous run appended under ``out``."""
-    led = t.ledger()
+def _appended(like: DataFrame, path: str) -> DataFrame:
+    """Rows that earlier runs appended at ``path``, with the columns of ``like``; none
+    before the first run."""
+    spark = like.sparkSession
     try:
-        extra = spark.read.schema(led.schema).parquet(f"{out}/resource_ledger_new")
+        return spark.read.schema(like.schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return led
-    return led.unionByName(extra).dropDuplicates(["id_consumo_registro"])
-
+        return spark.createDataFrame([], like.schema)
 
-def _credit_and_log(spark, t, rows, amount, kind, out, origin=None) -> None:
-    """Credit ``rows`` to balances with the storage cap and append one ledger entry each."""
-    pos = origin if origin is not None else None
-    balances = apply_changes(t.balances(), rounds.changes_of(rows, amount, 1, pos), _caps(t))
-    write_table(balances, f"{out}/balances")
-    new = rounds.number_entries(rounds.entries(rows, kind, produced=amount, origin=origin),
-                                _ledger_so_far(spark, t, out))
-    append_rows(new, f"{out}/resource_ledger_new")
 
-
-def _log_debts(spark, t, rows, kind, out) -> None:
-    """Append one debt entry per shortfall row at its checkpoint round."""
+def _ledger_so_far(t: Tables, out: str) -> DataFrame:
+    """The stored ledger plus entries a previous run appended under ``out``."""
+    stored = t.raw("resource_ledger")
+    return stored.unionByName(_appended(stored, f"{out}/resource_ledger_new")).dropDuplicates(["id_consumo_registro"])
+
+
+def _log_once(t: Tables, new: DataFrame, out: str) -> DataFrame:
+    """Append ledger entries, except those that an earlier run under ``out`` logged for the
+    same account, round, kind and origin. Returns all entries appended so far."""
+    path, stored = f"{out}/resource_ledger_new", t.raw("resource_ledger")
+    done = _appended(stored, path)
+    same = [new[c].eqNullSafe(done[c]) for c in
+            ("codigo_partida", "id_pais", "id_recurso", "id_ronda", "tipo_registro", "id_origen")]
+    append_rows(rounds.number_entries(new.join(done, same, "left_anti"), stored.unionByName(done)), path)
+    return _appended(stored, path)
+
+
+def _credit_and_log(t: Tables, rows: DataFrame, kind: str, out: str, origin=None) -> None:
+    """Log one entry per produced amount, then write the opening balances credited, up to
+    the storage cap, with every entry logged under ``out``. A second run logs nothing and
+    keeps the credits, and it completes a run that broke off in between."""
+    logged = _log_once(t, rounds.entries(rows, kind, produced=F.col("unidades_producidas"), origin=origin), out)
+    credits = logged.filter(F.col("tipo_registro") == kind).select(
+        *rounds.ACCOUNT, F.col("id_ronda").alias("seq"), F.coalesce("id_origen", F.lit(0)).cast("long").alias("pos"),
+        F.col("unidades_producidas").cast("long").alias("delta"))
+    write_table(apply_changes(t.balances(), credits, _caps(t)), f"{out}/balances")
+
+
+def _log_debts(t: Tables, rows: DataFrame, kind: str, out: str) -> None:
+    """Log one debt entry per shortfall row at its checkpoint round. The units consumed are
+    in the ledger already, so these entries repeat none."""
     at = t.rounds().filter(F.col("numero").isNotNull()).groupBy("codigo_partida", F.col("numero").alias("checkpoint")).agg(
         F.max("id_ronda").alias("id_ronda"))
     r = rows.join(at, ["codigo_partida", "checkpoint"])
-    new = rounds.entries(r, rounds.debt_kind(kind), consumed=F.col("consumo"), debt=F.col("deuda"))
-    append_rows(rounds.number_entries(new, _ledger_so_far(spark, t, out)), f"{out}/resource_ledger_new")
+    _log_once(t, rounds.entries(r, rounds.debt_kind(kind), debt=F.col("deuda")), out)
 
 
 def building_production_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Credit and log production-building yields of each game's latest round."""
     t = Tables(spark, data_dir)
     out = output_folder(spark, out_dir, "building_production")
-    rows = production.building_production(t.building_lines(), t.balances(), _ledger_so_far(spark, t, out), t.rounds())
+    rows = production.building_production(t.building_lines(), t.balances(), _ledger_so_far(t, out), t.rounds())
     rows = write_table(rows, f"{out}/_rows")
-    _credit_and_log(spark, t, rows, F.col("unidades_producidas"), "produccion_construccion", out, F.col("id_construccion"))
+    _credit_and_log(t, rows, "produccion_construccion", out, F.col("id_construccion"))
     return rows
 
 
@@ -508,9 +526,9 @@ def periodic_grant_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Grant and log the checkpoint PBN allowance once per account and round."""
     t = Tables(spark, data_dir)
     out = output_folder(spark, out_dir, "periodic_grant")
-    rows = production.periodic_grant(t.balances(), t.catalog(), _ledger_so_far(spark, t, out), t.rounds())
+    rows = production.periodic_grant(t.balances(), t.catalog(), _ledger_so_far(t, out), t.rounds())
     rows = write_table(rows, f"{out}/_rows")
-    _credit_and_log(spark, t, rows, F.col("unidades_producidas"), "pbn", out)
+    _credit_and_log(t, rows, "pbn", out)
     return rows
 
 
@@ -520,7 +538,7 @@ def pbn_shortfall_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_folder(spark, out_dir, "pbn_shortfall")
     rows = write_table(ledger.pbn_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog()),
                        f"{out}/_rows")
-    _log_debts(spark, t, rows, "consumo_pbn", out)
+    _log_debts(t, rows, "consumo_pbn", out)
     return rows
 
 
@@ -530,7 +548,7 @@ def staple_shortfall_run(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir, "staple_shortfall")
     rows = write_table(ledger.staple_shortfall(t.ledger(), t.rounds(), t.balances(), t.countries(), t.catalog()),
                        f"{out}/_rows")
-    _log_debts(spark, t, rows, "consumo", out)
+    _log_debts(t, rows, "consumo", out)
     return rows
 
 
@@ -545,8 +563,7 @@ def streak_elimination_run(spark: SparkSession, data_dir: str, out_dir: str | No
     at = t.rounds().filter(F.col("numero").isNotNull()).groupBy("codigo_partida", F.col("numero").alias("checkpoint")).agg(
         F.max("id_ronda").alias("id_ronda"))
     removed = rows.join(at, ["codigo_partida", "checkpoint"]).withColumn("id_recurso", F.lit(None).cast("long"))
-    append_rows(rounds.number_entries(rounds.entries(removed, "eliminacion"), _ledger_so_far(spark, t, out)),
-                f"{out}/resource_ledger_new")
+    _log_once(t, rounds.entries(removed, "eliminacion"), out)
     return rows
 
 
@@ -598,7 +615,7 @@ def settle_consumption_run(spark: SparkSession, data_dir: str, out_dir: str | No
     latest = ledger.latest_rounds(t.rounds()).select("codigo_partida", "id_ronda")
     logged = rounds.entries(rows.join(latest, "codigo_partida"), "consumo", consumed=F.col("usado"),
                             debt=F.col("deuda"), origin=F.lit(1))
-    append_rows(rounds.number_entries(logged, _ledger_so_far(spark, t, out)), f"{out}/resource_ledger_new")
+    _log_once(t, logged, out)
     return rows
 
 
@@ -631,7 +648,8 @@ def open_next_round(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Open every game's next round (appended to rounds) and report suspended accounts."""
     t = Tables(spark, data_dir)
     out = output_folder(spark, out_dir, "open_next_round")
-    new = write_table(rounds.open_next_round(t.rounds()), f"{out}/_new_rounds")
+    opened = t.rounds().unionByName(_appended(t.rounds(), f"{out}/rounds_new"))
+    new = write_table(rounds.open_next_round(opened), f"{out}/_new_rounds")
     append_rows(new, f"{out}/rounds_new")
     write_table(ledger.suspended_resources(t.ledger(), t.rounds()), f"{out}/suspended_resources")
     return new

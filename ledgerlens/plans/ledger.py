@@ -160,11 +160,10 @@ def debt_streak(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
     return streaks(checkpoint_values(numbered_entries(ledger, rounds, "id_pais", "id_recurso", "deuda_generada")))
 
 
-def streak_elimination(ledger: DataFrame, rounds: DataFrame, balances: DataFrame,
-                       countries: DataFrame, catalog: DataFrame, memberships: DataFrame,
-                       limit: int = 2) -> DataFrame:
-    """Countries eliminated because a staple stayed in debt for more than ``limit``
-    consecutive checkpoints; the earliest such checkpoint and seated players."""
+def long_streaks(ledger: DataFrame, rounds: DataFrame, balances: DataFrame,
+                 countries: DataFrame, catalog: DataFrame, limit: int = 2) -> DataFrame:
+    """Countries and the checkpoints at which one of their staples has been in debt for
+    more than ``limit`` consecutive checkpoints."""
     short = staple_shortfall(ledger, rounds, balances, countries, catalog).filter(
         F.col("id_recurso").isNotNull())
     synthetic = short.select(*ACCOUNT, F.col("checkpoint").alias("numero"),
@@ -172,8 +171,16 @@ def streak_elimination(ledger: DataFrame, rounds: DataFrame, balances: DataFrame
     logged = numbered_entries(ledger, rounds, "id_pais", "id_recurso", "deuda_generada").select(
         *ACCOUNT, "numero", "deuda_generada")
     s = streaks(checkpoint_values(logged.unionByName(synthetic)))
-    hit = short.select(*ACCOUNT, "checkpoint").join(s, [*ACCOUNT, "checkpoint"]).filter(
-        F.col("racha") > limit)
+    return short.select(*ACCOUNT, "checkpoint").join(s, [*ACCOUNT, "checkpoint"]).filter(
+        F.col("racha") > limit).select(*COUNTRY, "checkpoint").distinct()
+
+
+def streak_elimination(ledger: DataFrame, rounds: DataFrame, balances: DataFrame,
+                       countries: DataFrame, catalog: DataFrame, memberships: DataFrame,
+                       limit: int = 2) -> DataFrame:
+    """Countries eliminated because a staple stayed in debt for more than ``limit``
+    consecutive checkpoints; the earliest such checkpoint and seated players."""
+    hit = long_streaks(ledger, rounds, balances, countries, catalog, limit)
     first = hit.groupBy(*COUNTRY).agg(F.min("checkpoint").alias("checkpoint"))
     seated = memberships.select(*COUNTRY, "alias").distinct().groupBy(*COUNTRY).agg(
         F.count("*").alias("miembros"))

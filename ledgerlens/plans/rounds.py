@@ -182,12 +182,12 @@ def close_round_audit(balances: DataFrame, catalog: DataFrame, countries: DataFr
     cp = closing.filter("es_checkpoint").select("codigo_partida", F.col("numero").alias("checkpoint"), "id_ronda")
     pbn = L.pbn_shortfall(ledger, rounds, balances, countries, catalog).join(cp, ["codigo_partida", "checkpoint"])
     staples = L.staple_shortfall(ledger, rounds, balances, countries, catalog).join(cp, ["codigo_partida", "checkpoint"])
-    out = L.streak_elimination(ledger, rounds, balances, countries, catalog, memberships).join(
+    out = L.long_streaks(ledger, rounds, balances, countries, catalog).join(
         cp, ["codigo_partida", "checkpoint"])
     logged = (entries(built, "produccion_construccion", produced=F.col("unidades_producidas"), origin=F.col("id_construccion"))
               .unionByName(entries(granted, "pbn", produced=F.col("unidades_producidas")))
-              .unionByName(entries(pbn, debt_kind("consumo_pbn"), debt=F.col("deuda"), consumed=F.col("consumo")))
-              .unionByName(entries(staples, debt_kind("consumo"), debt=F.col("deuda"), consumed=F.col("consumo")))
+              .unionByName(entries(pbn, debt_kind("consumo_pbn"), debt=F.col("deuda")))
+              .unionByName(entries(staples, debt_kind("consumo"), debt=F.col("deuda")))
               .unionByName(entries(out.withColumn("id_recurso", F.lit(None).cast("long")), "eliminacion")))
     stamped = rounds.join(closing.select("codigo_partida", "id_ronda").withColumn("_closing", F.lit(True)),
                           ["codigo_partida", "id_ronda"], "left").withColumn(
