@@ -1,5 +1,7 @@
 """Jobs that change tables: a second run over the same output folder keeps what the first did."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,11 @@ def test_rows_that_differ_in_the_place_of_a_null_are_distinct(spark):
     assert (found.filas, found.distintas) == (2, 2)
     nested = repeated_keys_of(key_fingerprints(rows.select("id", "c"), "t", ["id"])).first()
     assert nested.distintas == 2
+
+
+def test_audit_close_unseats_countries_on_a_long_streak(spark, sf001, tmp_path):
+    folder = f"{os.path.dirname(sf001)}/sf0.001"
+    entries = jobs.close_round_audit(spark, folder, str(tmp_path))
+    removed = entries.where("tipo_registro = 'eliminacion'").select("codigo_partida", "id_pais")
+    assert not removed.isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/memberships").join(removed, ["codigo_partida", "id_pais"]).isEmpty()
