@@ -6,13 +6,17 @@ Similar sets agree in most coordinates, hence share one of the pairs that are le
 the most frequent ones are skipped; long postings of common phrases are never merged.
 
 The set with the smallest part of its own, which lies nearest to the others, is the hub of
-a posting. Each set is first compared with one hub only, the one it meets most often. That joins a group of thousands of near
-copies without comparing them all; what it leaves apart is then compared in full. Every link is decided on the whole sets.
+a posting. Each set is first compared with one hub only, the one it meets most often. That
+joins a group of thousands of near copies without comparing them all; what it leaves apart
+is then compared with the rest by small sketches of the sets, which never miss a link.
+Every link is decided on the whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,8 @@ COORDINATES = 32
 # Coordinates in which two signatures must agree. For sets of similarity 0.8, fewer than
 # this many of 32 agree in about one pair of ten million.
 LEAST_MATCHES = 13
+# 64-bit words of a sketch. Each shingle flips one bit of its set's sketch.
+SKETCH_WORDS = 16
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -46,8 +52,24 @@ def shingle_sets(part: Slice, size: int) -> list[np.ndarray]:
             for i, (n, end) in enumerate(zip(counts.tolist(), ends.tolist()))]
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, bits that say whether an odd number of its shingles fell on them."""
+    flipped = np.zeros(len(sets) * SKETCH_WORDS, np.uint64)
+    if sets:
+        values = mix(np.concatenate(sets))
+        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        word = (values >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+        np.bitwise_xor.at(flipped, row * SKETCH_WORDS + word.astype(np.int64),
+                          np.uint64(1) << (values & np.uint64(63)))
+    return flipped
+
+
+def _lists(values: np.ndarray, width: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), pa.array(values))
+
+
 def signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, n_shingles, two sums that identify the set, and the MinHash signature."""
+    """doc_id, n_shingles, two sums that identify the set, its MinHash signature and sketch."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
@@ -67,13 +89,12 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                         signature[filled, c] = (mix(least) >> np.uint64(33)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, len(sets)), pa.array(sizes, pa.int64()),
-                     *(pa.array(s.view(np.int64)) for s in sums),
-                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * COORDINATES,
-                                              pa.array(signature.ravel()))],
-                    names=["doc_id", "n_shingles", "sum1", "sum2", "signature"])
+                     *(pa.array(s.view(np.int64)) for s in sums), _lists(signature.ravel(), COORDINATES),
+                     _lists(sketches(sets).view(np.int64), SKETCH_WORDS)],
+                    names=["doc_id", "n_shingles", "sum1", "sum2", "signature", "sketch"])
 
     return texts_of(docs).mapInArrow(
-        scan, "doc_id long, n_shingles long, sum1 long, sum2 long, signature array<int>")
+        scan, "doc_id long, n_shingles long, sum1 long, sum2 long, signature array<int>, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
@@ -108,16 +129,21 @@ def shared_sizes(whole: DataFrame) -> DataFrame:
         "doc_id", (F.size("shingles") - F.coalesce("private", F.lit(0))).alias("shared"))
 
 
-def _can_reach(percent: int, n_a: str, shared_a: str, n_b: str, shared_b: str) -> Column:
-    """Whether two sets can be similar enough if they share all that they share with anyone.
-    In a large group of copies, each changed in its own places, this spares most pairs."""
-    both = F.least(shared_a, shared_b)
-    return 100 * both >= percent * (F.col(n_a) + F.col(n_b) - both)
-
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, given by their columns' prefixes, may be similar enough.
 
-def _matches(a: str, b: str) -> Column:
-    """In how many coordinates two signatures agree."""
-    return F.expr(f"size(filter(zip_with({a}, {b}, (x, y) -> x = y), same -> same))")
+    They cannot be if even all that each shares with any set would not do, nor if their
+    sketches differ in more bits than similar sets have differences: a shingle that both
+    have flips the same bit in both. These two tests never rule out a link. In a large
+    group of copies, each changed in its own places, they leave little but links. Sketches
+    of sets with many thousand shingles say less; there the signatures decide."""
+    sizes = F.col(f"{a}n_shingles") + F.col(f"{b}n_shingles")
+    both = F.least(f"{a}shared", f"{b}shared")
+    differences = reduce(add, (F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i]))
+                               for i in range(SKETCH_WORDS)))
+    matches = F.expr(f"size(filter(zip_with({a}signature, {b}signature, (x, y) -> x = y), same -> same))")
+    return ((100 * both >= percent * (sizes - both))
+            & ((100 + percent) * differences <= (100 - percent) * sizes) & (matches >= LEAST_MATCHES))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -147,15 +173,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     candidates = posted.select("doc_id").distinct()
     whole = stored(full_sets(texts_of(docs).join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), shingle),
                    "shingle-sets")
-    signed_candidates = stored(sets.select("doc_id", "n_shingles", "signature").join(shared_sizes(whole), "doc_id")
+    signed_candidates = stored(sets.select("doc_id", "n_shingles", "signature", "sketch").join(shared_sizes(whole), "doc_id")
                                .where(100 * F.col("shared") >= percent * F.col("n_shingles")), "signed-candidates")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        one, two = (signed_candidates.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_n"),
-                                             F.col("shared").alias(f"{x}_shared"), F.col("signature").alias(f"{x}_signature")) for x in "ab")
-        near = (pairs.join(one, "a").join(two, "b")
-                .where(_can_reach(percent, "a_n", "a_shared", "b_n", "b_shared"))
-                .where(_matches("a_signature", "b_signature") >= LEAST_MATCHES).select("a", "b"))
+        one, two = (signed_candidates.select(*(F.col(c).alias(f"{x}_{c}") for c in signed_candidates.columns))
+                    for x in "ab")
+        near = (pairs.join(one, F.col("a") == F.col("a_doc_id")).join(two, F.col("b") == F.col("b_doc_id"))
+                .where(_may_link("a_", "b_", percent)).select("a", "b"))
         return confirmed(near, whole, percent)
 
     place = ["coordinate", "value"]
@@ -178,8 +203,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     missed = (a.join(b, [F.col("a.coordinate") == F.col("b.coordinate"), F.col("a.value") == F.col("b.value"),
                          F.col("a.component") != F.col("b.component"),
                          (F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")),
-                         _can_reach(percent, "a.n_shingles", "a.shared", "b.n_shingles", "b.shared"),
-                         _matches("a.signature", "b.signature") >= LEAST_MATCHES])
+                         _may_link("a.", "b.", percent)])
               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     more = stored(confirmed(missed, whole, percent), "near-links")
     if not more.isEmpty():

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import (byte_bpe, chat_format, contamination, factor_dedup, licenses, near_duplicates, outliers,
@@ -229,3 +230,14 @@ def test_many_changed_copies_are_grouped_by_their_links(spark):
                 group = {i: low if g == high else g for i, g in group.items()}
     found = near_duplicates.group_report(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {i: r[1] for i, r in _result(found).items()} == group
+
+
+def test_sketches_never_show_more_differences_than_there_are():
+    values = np.random.default_rng(3).integers(0, 2**63, 5000, dtype=np.uint64)
+    sets = [values[:0], values[:1], values[:148], values[20:160], values[:3000], values[1000:]]
+    words = near_duplicates.sketches(sets).reshape(len(sets), -1)
+    for one, a in zip(sets, words):
+        for two, b in zip(sets, words):
+            bits = int(np.bitwise_count(a ^ b).sum())
+            differences = len(np.setxor1d(one, two))
+            assert bits <= differences and (bits >= 0.8 * differences or differences > 200)
