@@ -26,8 +26,9 @@ def keep_fitting_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that more than a tenth of a source's documents have."""
-    cleaned = site_lines.drop_site_lines(docs, "source", "text")
+    """Drop lines that more than a tenth of a source's documents have, except in the first.
+    So texts of which there are many copies are still whole when one of them is chosen."""
+    cleaned = site_lines.drop_site_lines(docs, "source", "text", first_by="doc_id")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 

@@ -27,29 +27,42 @@ def page_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = 0.1, least_pages: int = 5,
+                    first_by: str | None = None) -> DataFrame:
     """Drop every line that more than ``ratio`` of its site's pages have, if those are at
     least ``least_pages``.
 
     Lines are compared without the white space around them; blank ones stay. Returns all
     rows and columns of ``pages``, with what is left of the text in ``text``. Null and empty
-    texts stay as they are but count as pages. Rows without a site form one of their own.
-    Repeated rows count as pages of their own."""
+    texts stay as they are but count as a page. Rows without a site form one of their own.
+    Pages of a site with the same text count as one, so copies do not make a text common.
+
+    Changed copies of a text share most of their lines, as pages with a menu do. With
+    ``first_by``, a column of ids, no line is lost to a site for that: the page with the
+    smallest id keeps it, and a page that would lose all of its lines stays as it is."""
+    line = "xxhash64(trim(BOTH ' \\t\\r' FROM x))"
     rows = pages.select(F.struct("*").alias("row"), F.col(site).alias("site"),
                         F.split(F.col(text), "\n").alias("lines"))
-    keys = F.expr("array_distinct(transform(filter(lines, x -> x rlike '\\\\S'), x -> xxhash64(trim(BOTH ' \\t\\r' FROM x))))")
-    keyed = rows.select("site", F.explode_outer(F.concat(F.array(F.lit(None).cast("long")),
-                                                         F.coalesce(keys, F.array().cast("array<long>")))).alias("key"))
-    counts = keyed.groupBy("site", "key").agg(F.count("*").alias("n"))
+    keys = F.expr(f"array_distinct(transform(filter(lines, x -> x rlike '\\\\S'), x -> {line}))")
+    page = F.col("row")[first_by] if first_by else F.lit(0)
+    texts = rows.groupBy("site", F.xxhash64(F.coalesce(F.col("row")[text], F.lit(""))).alias("print")).agg(
+        F.min(page).alias("page"), F.first(F.coalesce(keys, F.array().cast("array<long>"))).alias("keys"))
+    keyed = texts.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), "keys")).alias("key"))
+    counts = keyed.groupBy("site", "key").agg(F.count("*").alias("n"), F.min("page").alias("page"))
     # The null key stands for the page itself, so its count is the size of the site.
     sizes = counts.where("key is null").select(F.col("site").alias("whole"), F.col("n").alias("pages"))
     common = (counts.where(F.col("key").isNotNull() & (F.col("n") >= least_pages))
               .join(sizes, F.col("site").eqNullSafe(F.col("whole"))).where(F.col("n") > ratio * F.col("pages"))
-              .groupBy("whole").agg(F.collect_list("key").alias("common")))
-    rest = F.when(F.col("common").isNull(), F.col("row")[text]).otherwise(F.array_join(F.expr(
-        "filter(lines, x -> not array_contains(common, xxhash64(trim(BOTH ' \\t\\r' FROM x))))"), "\n"))
-    return rows.join(common, F.col("site").eqNullSafe(F.col("whole")), "left").select(
-        *(rest.alias(c) if c == text else F.col("row")[c].alias(c) for c in pages.columns))
+              .groupBy("whole").agg(F.collect_list("key").alias("common"),
+                                    F.collect_list(F.xxhash64("key", "page")).alias("firsts")))
+    stays = f"not array_contains(common, {line})"
+    if first_by:
+        stays += f" or array_contains(firsts, xxhash64({line}, row.`{first_by}`))"
+    rest = F.array_join(F.expr(f"filter(lines, x -> {stays})"), "\n")
+    joined = rows.join(common, F.col("site").eqNullSafe(F.col("whole")), "left").withColumn(
+        "rest", F.when(F.col("common").isNull(), F.col("row")[text]).otherwise(rest))
+    left = F.when(F.col("rest").rlike(r"\S"), F.col("rest")).otherwise(F.col("row")[text]) if first_by else F.col("rest")
+    return joined.select(*(left.alias(c) if c == text else F.col("row")[c].alias(c) for c in pages.columns))
 
 
 def clean_pages(pages: DataFrame) -> DataFrame:
