@@ -46,11 +46,11 @@ def runs(docs: DataFrame, windows: Windows) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(r.text + part.first)), pa.array(r.start, pa.int32()),
                      pa.array(r.count, pa.int32()), pa.array(r.anchor, pa.int64()),
-                     pa.array((r.content >> np.int64(32)).astype(np.int32))],
+                     pa.array(r.content, pa.int64())],
                     names=["doc_id", "start", "count", "anchor", "content"])
 
     return texts_of(docs).where("doc_id is not null and text is not null").mapInArrow(
-        scan, "doc_id long, start int, count int, anchor long, content int")
+        scan, "doc_id long, start int, count int, anchor long, content long")
 
 
 def by_document(ranges: DataFrame) -> DataFrame:
