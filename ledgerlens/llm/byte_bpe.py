@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -125,6 +125,17 @@ def encode(docs: DataFrame, ranks_path: str, offsets: bool = False) -> DataFrame
     return chosen.mapInArrow(scan, "doc_id long, ids binary" + ", offsets array<int>" * offsets)
 
 
+def token_counts(text: Column, ranks_path: str) -> Column:
+    """The number of tokens that ``encode`` makes of each text; null has none."""
+    stored = tokenizer_json(read_ranks(ranks_path))
+
+    def count(texts: pa.Array) -> pa.Array:
+        encoder, split = _encoder(stored), regex.compile(SPLIT_PATTERN).findall
+        return pa.array([sum(len(encoder[piece]) for piece in split(t.as_py() or "")) // 4 for t in texts], pa.int64())
+
+    return F.arrow_udf(count, "long")(text)
+
+
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Turn ids back into the bytes they stand for: doc_id, ids and decoded (binary, since
     ids cut from a longer text can begin or end inside a character). Null ids stay null."""

@@ -17,6 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.byte_bpe import token_counts
+from ledgerlens.llm.jobs import ranks_file
+from ledgerlens.llm.storage import stored
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 CHUNK = 256
@@ -32,19 +36,23 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About four bytes a token, plus the template's own."""
-    return (F.ceil(F.octet_length(text) / 4) + 4).cast("long")
+def _head(role: Column) -> Column:
+    return F.concat(F.lit(START), F.translate(escape(role), "\n", " "), F.lit("\n"))
 
 
-def laid_out(conversations: DataFrame) -> DataFrame:
+def laid_out(conversations: DataFrame, ranks_path: str) -> DataFrame:
     """Turns with their number in the conversation and the tokens before and up to them.
-    Sums run within chunks of turn numbers and then over the chunks."""
+    Sums run within chunks of turn numbers and then over the chunks.
+
+    A turn's tokens are those of its formatted text. No token spans two turns, so the sums
+    are exact. They are stored, because counting costs far more than reading them."""
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv"), F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    turns = turns.withColumn("tokens", estimated_tokens(F.col("text"))).withColumn("chunk", F.floor(F.col("turn") / CHUNK))
+    formatted = F.concat(_head(F.col("role")), escape(F.col("text")), F.lit(END))
+    turns = stored(turns.withColumn("tokens", token_counts(formatted, ranks_path)), "chat-turns").withColumn(
+        "chunk", F.floor(F.col("turn") / CHUNK))
     earlier = Window.partitionBy("conv").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = turns.groupBy("conv", "chunk").agg(F.sum("tokens").alias("sum"), F.count("*").alias("n")).select(
         F.col("conv").alias("b_conv"), F.col("chunk").alias("b_chunk"),
@@ -56,7 +64,8 @@ def laid_out(conversations: DataFrame) -> DataFrame:
                     (F.col("sum") + F.col("upto") - F.col("tokens")).alias("start"), (F.col("sum") + F.col("upto")).alias("stop")))
 
 
-def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 256,
+                   ranks_path: str | None = None) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) as windows of whole turns.
 
     Returns conv_id, window (rising within a conversation), text, n_repeated (turns at the
@@ -65,8 +74,11 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     one turn has more, then up to ``history`` tokens of earlier turns and the system turn if
     the conversation begins with one. Null texts and roles are empty; turns without a
     number come first, and ones with the same number follow role and text. Repeated rows
-    are turns of their own, rows without conv_id one conversation."""
-    turns = laid_out(conversations).withColumn(
+    are turns of their own, rows without conv_id one conversation.
+
+    Tokens are those of the vocabulary in ``ranks_path``, else the library's own. It has no
+    special tokens, so the template's control strings count with all their parts."""
+    turns = laid_out(conversations, ranks_path or ranks_file()).withColumn(
         "window", F.floor(F.col("start") / budget) + F.floor((F.col("stop") - 1) / budget))
     starts = turns.groupBy("conv", "window").agg(F.min("start").alias("first")).where("first > 0")
     system = turns.where("at = 0 and role = 'system'").select(F.col("conv").alias("of"), "role", "text", "at")
@@ -81,7 +93,7 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     context = kept.unionByName(recent).withColumn("own", F.lit(False))
     pieces = turns.select("conv", "window", "at", "role", "text", F.lit(True).alias("own")).unionByName(context)
 
-    head = F.concat(F.lit(START), F.translate(escape(F.col("role")), "\n", " "), F.lit("\n"))
+    head = _head(F.col("role"))
     body = escape(F.col("text"))
     return (pieces.select("conv", "window", F.struct(
                 "at", "own", F.concat(head, body, F.lit(END)).alias("piece"), F.length(head).alias("skip"),
