@@ -35,6 +35,21 @@ TEMPLATES = [
      "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
+# Headings and short forms that name a licence and its version, so that nothing around them
+# matters. With "gnu" they leave out the Lesser and the Affero licence.
+NAMES = {
+    "mit": ["mit license"],
+    "apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license"],
+    "bsd": ["bsd license", "bsd 2 clause", "bsd 3 clause"],
+    "gpl-2.0": ["gnu general public license version 2", "gnu general public license v2", "gnu gpl version 2", "gplv2"],
+    "gpl-3.0": ["gnu general public license version 3", "gnu general public license v3", "gnu gpl version 3", "gplv3"],
+    "cc-by-4.0": ["cc by 4 0", "creative commons attribution 4 0"],
+    "cc-by-nc-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0"],
+    "cc-by-sa-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0"],
+    "mpl-2.0": ["mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0"],
+}
+TEMPLATES += [(label, name, name) for label, names in NAMES.items() for name in names]
+
 RARE_WORDS = 3
 LEAST_COVERAGE = 0.75
 
