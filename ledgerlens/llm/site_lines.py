@@ -30,7 +30,8 @@ def page_host(url: Column) -> Column:
 def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = 0.1, least_pages: int = 5,
                     first_by: str | None = None) -> DataFrame:
     """Drop every line that more than ``ratio`` of its site's pages have, if those are at
-    least ``least_pages``.
+    least ``least_pages``. Fewer are enough on a small site, if they are two or more and most
+    of its pages.
 
     Lines are compared without the white space around them; blank ones stay. Returns all
     rows and columns of ``pages``, with what is left of the text in ``text``. Null and empty
@@ -51,8 +52,9 @@ def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = 0.1,
     counts = keyed.groupBy("site", "key").agg(F.count("*").alias("n"), F.min("page").alias("page"))
     # The null key stands for the page itself, so its count is the size of the site.
     sizes = counts.where("key is null").select(F.col("site").alias("whole"), F.col("n").alias("pages"))
-    common = (counts.where(F.col("key").isNotNull() & (F.col("n") >= least_pages))
-              .join(sizes, F.col("site").eqNullSafe(F.col("whole"))).where(F.col("n") > ratio * F.col("pages"))
+    share = F.when(F.col("n") >= least_pages, F.lit(ratio)).otherwise(F.lit(max(ratio, 0.5)))
+    common = (counts.where("key is not null and n >= 2")
+              .join(sizes, F.col("site").eqNullSafe(F.col("whole"))).where(F.col("n") > share * F.col("pages"))
               .groupBy("whole").agg(F.collect_list("key").alias("common"),
                                     F.collect_list(F.xxhash64("key", "page")).alias("firsts")))
     stays = f"not array_contains(common, {line})"

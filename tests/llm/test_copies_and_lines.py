@@ -23,3 +23,10 @@ def test_copies_of_a_page_do_not_make_its_lines_common(spark):
     table = spark.createDataFrame(pages, "host string, body string")
     left = Counter(r.body for r in site_lines.drop_site_lines(table, "host", "body").collect())
     assert left == Counter({"copied": 30} | {f"own {i}": 1 for i in range(20)})
+
+
+def test_small_sites_lose_their_menus(spark):
+    pages = [("a", f"menu\nown {i}") for i in range(4)] + [("b", "x\nshared"), ("b", "y\nshared"), ("b", "z"), ("b", "w")]
+    table = spark.createDataFrame(pages, "host string, body string")
+    left = {r.body for r in site_lines.drop_site_lines(table, "host", "body").collect()}
+    assert left == {f"own {i}" for i in range(4)} | {"x\nshared", "y\nshared", "z", "w"}
