@@ -1,12 +1,12 @@
 """Remove byte passages that occur more than once anywhere in a corpus.
 
-The corpus is indexed in batches by a family of sampled suffix arrays. An array lists the
-text that follows each sample point, ordered by fingerprint, so that equal text meets in
-a merge. Samples are chosen by content, and every window contains one. A new batch gets
-an array of its own; arrays of equal level merge into one of the next level, so n batches
-leave at most log2(n) arrays and each entry is rewritten log2(n) times at most.
+The corpus is indexed in batches by a family of hash tables. A table holds fingerprints of
+the text around each sample point, so that equal text meets when tables are merged.
+Samples are chosen by content, and every window contains one. A new batch gets
+a table of its own; tables of equal level merge into one of the next level, so n batches
+leave at most log2(n) tables and each entry is rewritten log2(n) times at most.
 
-Arrays hold one entry for all occurrences of the same text, with their number. A very
+Tables hold one entry for all occurrences of the same text, with their number. A very
 frequent passage is therefore as small as a rare one.
 """
 
@@ -27,7 +27,7 @@ def _merge(entries: DataFrame) -> DataFrame:
 
 @dataclass
 class SuffixFamily:
-    """Sampled suffix arrays of geometrically growing levels, newest last."""
+    """Hash tables of sampled text, of geometrically growing levels, newest last."""
 
     levels: list[tuple[int, DataFrame]] = field(default_factory=list)
 
@@ -40,7 +40,7 @@ class SuffixFamily:
         self.levels.append((level, stored(array, f"suffix-level-{level}")))
 
     def long_matches(self) -> DataFrame:
-        """Merge-scan all levels: the entries whose anchor occurs more than once, with
+        """Merge all levels: the entries whose anchor occurs more than once, with
         ``varied`` where the text around it differs between occurrences."""
         array = self.levels[0][1]
         for _, other in self.levels[1:]:
