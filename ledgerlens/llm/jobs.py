@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import (byte_bpe, contamination, factor_dedup, licenses, near_duplicates, outliers, site_lines,
-                            suffix_index, toxicity)
+from ledgerlens.llm import (byte_bpe, contamination, factor_dedup, fill_in_middle, licenses, near_duplicates, outliers,
+                            quality_scores, site_lines, suffix_index, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,13 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether they fit its language and source."""
     return outliers.quality_report(_table(spark, data_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    return quality_scores.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their middle moved to the end, and rebuilt again."""
+    return fill_in_middle.middle_report(_table(spark, data_dir, "documents"))
