@@ -2,28 +2,24 @@
 
 Each request is accepted or refused as a whole; a refusal carries the code of the
 first failing check and changes nothing. Decisions equal deciding the requests one
-at a time in ascending ``seq``, each seeing the effects of earlier accepted ones:
+at a time in ascending ``seq``, each seeing the effects of earlier accepted ones.
 
-* achievement claims interact only through "already held or accepted earlier",
-  which is an ordered aggregate per achievement key, so they need no passes;
-* builds interact only within the requesting country; each pass accepts the first
-  acceptable request of every country (a country accepts each building type at
-  most once, so passes are bounded by the number of types);
-* barters touch two countries' accounts; each pass decides the requests that are
-  first in line on all four accounts they touch (``operators.settlement``).
-
-Stock changes are applied with the storage cap after every change.
+Each kind of request becomes rows of three tables: the request with the checks that
+need no stock, the balances it needs, and the changes it makes. ``operators.settlement``
+settles these for all games at once, one kind alone or all kinds together. Claims alone
+interact only through "already held or accepted earlier", which is one aggregate.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import storage_cap
-from ledgerlens.operators.settlement import ACCOUNT, account_lock, apply_changes, ready_requests
+from ledgerlens.operators.settlement import ACCOUNT, apply_changes, settle
 from ledgerlens.plans.production import reference_buildings, reward_items
 from ledgerlens.operators.tables import materialize
 
@@ -79,9 +75,41 @@ def _first_code(*checks: tuple[F.Column, str]) -> F.Column:
     return expr
 
 
+class Settlement(NamedTuple):
+    """Everything that settling requests gives: decisions, the new balances, and the records
+    of accepted builds, claims and barters."""
+
+    decisions: DataFrame
+    balances: DataFrame
+    buildings: DataFrame
+    achievements: DataFrame
+    trades: DataFrame
+    legs: DataFrame
+
+
+class Demands(NamedTuple):
+    """One kind of request as the tables that ``operators.settlement.settle`` takes."""
+
+    requests: DataFrame
+    reads: DataFrame
+    changes: DataFrame
+
+
+def _token(kind: str, *parts: str) -> F.Column:
+    """Text for something that only one accepted request can have; null if a part is null."""
+    return F.concat(F.lit(kind), *[x for part in parts for x in (F.lit("|"), F.col(part).cast("string"))])
+
+
+def _request(country: str, early, late, token, taken, taken_code: str | None) -> list:
+    none = F.lit(None).cast("string")
+    return ["seq", "codigo_partida", F.col(country).alias("id_pais"), "tipo_solicitud",
+            *[(none if c is None else c).alias(n) for c, n in ((early, "early_code"), (late, "late_code"), (token, "token"))],
+            (F.lit(False) if taken is None else taken).alias("taken"), F.lit(taken_code).cast("string").alias("taken_code")]
+
+
 def _persist(df: DataFrame) -> DataFrame:
-    """Pass state, written to the shared work folder so every pass plans afresh."""
-    return materialize(df, "settlement-pass")
+    """A step's rows, written to the shared work folder so that later steps plan afresh."""
+    return materialize(df, "settlement-step")
 
 
 # ---------------------------------------------------------------- achievement claims
@@ -122,6 +150,23 @@ def award_credits(accepted: DataFrame) -> DataFrame:
     return items.select(*ACCOUNT, "seq", F.col("posicion").alias("pos"), F.col("cantidad").alias("delta"))
 
 
+def award_demands(t: Ledgers) -> Demands:
+    """Claims need no stock; each achievement goes to a country once."""
+    claims = _persist(award_claims(t))
+    held = F.col("_held").isNotNull()
+    none = claims.limit(0)
+    reads = none.select("seq", *[F.lit(None).cast(c).alias(n) for n, c in READ.items()])
+    return Demands(
+        claims.select(*_request("id_pais", None, F.col("static_code"), _token("claim", "codigo_partida", "id_pais", "id_logro"),
+                                held, ALREADY_HELD)),
+        reads, award_credits(claims.where(F.col("static_code").isNull() & ~held)).withColumn("opens", F.lit(True)))
+
+
+def achievement_records(accepted: DataFrame) -> DataFrame:
+    return accepted.select("id_logro", "id_pais", "codigo_partida", "nombre", "descripcion", "recompensa",
+                           F.col("fecha_solicitud").alias("fecha_logro_completado"))
+
+
 def settle_award_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decide every achievement claim; returns (decisions, new balances, new achievements)."""
     claims = award_claims(t)
@@ -136,10 +181,7 @@ def settle_award_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame]:
     decisions = decided.select("seq", "codigo_partida", "id_pais", "tipo_solicitud", *_decision(F.col("error_code")))
     accepted = decided.filter(F.col("error_code").isNull())
     balances = apply_changes(t.balances, award_credits(accepted), t.caps())
-    new_achievements = accepted.select(
-        "id_logro", "id_pais", "codigo_partida", "nombre", "descripcion", "recompensa",
-        F.col("fecha_solicitud").alias("fecha_logro_completado"))
-    return decisions, balances, new_achievements
+    return decisions, balances, achievement_records(accepted)
 
 
 # ---------------------------------------------------------------- builds
@@ -157,76 +199,46 @@ def build_requests(t: Ledgers) -> tuple[DataFrame, DataFrame]:
     return r.join(has_costs, "seq", "left"), lines
 
 
-def _build_codes(pending: DataFrame, lines: DataFrame, state: DataFrame, owned: DataFrame) -> DataFrame:
-    """Code each pending build against the current stock and owned types."""
-    short = (lines.join(pending.select("seq"), "seq", "left_semi")
-             .join(state, ACCOUNT, "left")
-             .groupBy("seq").agg(F.bool_or(F.col("cantidad") > F.coalesce(
-                 F.col("stock"), F.lit(0))).alias("_short")))
-    p = pending.join(short, "seq", "left").join(owned, ["codigo_partida", "id_pais", "id_construccion_tipo"], "left")
-    code = _first_code((F.col("_has_costs").isNull(), BUILD_NO_COSTS), (F.col("_short"), BUILD_UNAFFORDABLE),
-                       (F.col("_owned").isNotNull(), TYPE_ALREADY_OWNED))
-    return p.withColumn("error_code", code).drop("_short", "_owned")
-
+def build_demands(t: Ledgers) -> Demands:
+    """Every cost is checked against the whole stock of its resource. A cost on an absent
+    account, which must then be 0, opens nothing."""
+    builds, lines = build_requests(t)
+    owned = t.building_lines.select("codigo_partida", "id_pais", "id_construccion_tipo").distinct().withColumn("_owned", F.lit(True))
+    builds = builds.join(owned, ["codigo_partida", "id_pais", "id_construccion_tipo"], "left")
+    lines = _persist(lines)
+    cost = F.coalesce("cantidad", F.lit(0)).cast("long")
+    return Demands(
+        builds.select(*_request("id_pais", F.when(F.col("_has_costs").isNull(), F.lit(BUILD_NO_COSTS)), None,
+                                _token("build", "codigo_partida", "id_pais", "id_construccion_tipo"),
+                                F.col("_owned").isNotNull(), TYPE_ALREADY_OWNED)),
+        lines.select("seq", *ACCOUNT, F.lit(0).alias("slot"), cost.alias("need"),
+                     F.when(cost > 0, F.lit(BUILD_UNAFFORDABLE)).alias("missing_code"), F.lit(BUILD_UNAFFORDABLE).alias("short_code")),
+        lines.select("seq", *ACCOUNT, F.lit(0).alias("pos"), (-cost).alias("delta"), F.lit(False).alias("opens")))
+
+
+def building_records(t: Ledgers, accepted: DataFrame) -> DataFrame:
+    """One new building per accepted build, of its type's category in that game."""
+    kinds = t.building_lines.groupBy("codigo_partida", "id_construccion_tipo").agg(F.max("categoria").alias("categoria"))
+    return accepted.join(kinds, ["codigo_partida", "id_construccion_tipo"], "left").select(
+        "seq", "codigo_partida", "id_pais", "id_construccion_tipo", "categoria")
 
-def build_debits(accepted: DataFrame, lines: DataFrame, state: DataFrame) -> DataFrame:
-    """Debits of accepted builds; a cost on an absent account (necessarily <= 0, since
-    an absent account counts as 0 stock) opens nothing."""
-    return lines.join(accepted.select("seq"), "seq", "left_semi").join(
-        state.select(*ACCOUNT), ACCOUNT, "left_semi").select(
-        *ACCOUNT, "seq", F.lit(0).alias("pos"), (-F.coalesce("cantidad", F.lit(0))).alias("delta"))
 
+# ---------------------------------------------------------------- barters
 
-def owned_types(building_lines: DataFrame) -> DataFrame:
-    return building_lines.select("codigo_partida", "id_pais", "id_construccion_tipo").distinct().withColumn(
-        "_owned", F.lit(True))
+# Short names for the two sides: the origin gives ``qo`` of ``ro``, the destination ``qd`` of ``rd``.
+SIDES = {"id_pais_origen": "o", "id_pais_destino": "d", "id_medio_transporte": "transporte", "id_pais_responsable": "carrier",
+         "recurso_origen": "ro", "cantidad_origen": "qo", "recurso_destino": "rd", "cantidad_destino": "qd"}
 
 
-def settle_build_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Decide every build request; returns (decisions, new balances, new buildings)."""
-    pending, lines = build_requests(t)
-    pending = _persist(pending)
-    lines = _persist(lines)
-    touched = lines.select(*ACCOUNT).distinct()
-    state = _persist(t.balances.join(touched, ACCOUNT, "left_semi"))
-    owned = _persist(owned_types(t.building_lines))
-    country = ["codigo_partida", "id_pais"]
-    decided_parts = []
-    while not pending.isEmpty():
-        coded = _build_codes(pending, lines, state.withColumnRenamed("cantidad", "stock"), owned)
-        first_ok = coded.filter(F.col("error_code").isNull()).groupBy(*country).agg(F.min("seq").alias("_cut"))
-        coded = coded.join(first_ok, country, "left")
-        now = coded.filter(F.col("_cut").isNull() | (F.col("seq") <= F.col("_cut")))
-        now = _persist(now.drop("_cut"))
-        decided_parts.append(now)
-        accepted = now.filter(F.col("error_code").isNull())
-        state = _persist(apply_changes(state, build_debits(accepted, lines, state), t.caps()))
-        owned = _persist(owned.unionByName(accepted.select(
-            "codigo_partida", "id_pais", "id_construccion_tipo").withColumn("_owned", F.lit(True))))
-        pending = _persist(pending.join(now.select("seq"), "seq", "left_anti"))
-    decided = reduce(DataFrame.unionByName, decided_parts) if decided_parts else pending.withColumn(
-        "error_code", F.lit(None).cast("string"))
-    decisions = decided.select("seq", "codigo_partida", "id_pais", "tipo_solicitud", *_decision(F.col("error_code")))
-    balances = t.balances.join(state.select(*ACCOUNT), ACCOUNT, "left_anti").unionByName(state)
-    accepted = decided.filter(F.col("error_code").isNull())
-    kinds = t.building_lines.select("codigo_partida", "id_construccion_tipo", "categoria").dropDuplicates(
-        ["codigo_partida", "id_construccion_tipo"])
-    new_buildings = accepted.join(kinds, ["codigo_partida", "id_construccion_tipo"], "left").select(
-        "seq", "codigo_partida", "id_pais", "id_construccion_tipo", "categoria")
-    return decisions, balances, new_buildings
+def _sides(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("tipo_solicitud") == "trueque").select(
+        "seq", "codigo_partida", "tipo_solicitud", "fecha_solicitud", *[F.col(name).alias(short) for name, short in SIDES.items()])
 
 
-# ---------------------------------------------------------------- barters
-
 def barter_requests(t: Ledgers) -> DataFrame:
     """Barters with the checks that do not depend on earlier requests: ``early_code``
     (checks before the stock checks) and ``late_code`` (checks after them)."""
-    r = t.requests.filter(F.col("tipo_solicitud") == "trueque").select(
-        "seq", "codigo_partida", "tipo_solicitud", "fecha_solicitud",
-        F.col("id_pais_origen").alias("o"), F.col("id_pais_destino").alias("d"),
-        F.col("id_medio_transporte").alias("transporte"), F.col("id_pais_responsable").alias("carrier"),
-        F.col("recurso_origen").alias("ro"), F.col("cantidad_origen").alias("qo"),
-        F.col("recurso_destino").alias("rd"), F.col("cantidad_destino").alias("qd"))
+    r = _sides(t.requests)
     tr = t.transports.select(F.col("id_medio_transporte").alias("transporte"),
                              F.col("capacidad_carga_maxima").alias("capacity")).dropDuplicates(["transporte"])
     r = r.join(tr, "transporte", "left")
@@ -255,31 +267,6 @@ def barter_requests(t: Ledgers) -> DataFrame:
         "ro", "qo", "rd", "qd", "early_code", "late_code")
 
 
-def barter_locks(b: DataFrame) -> DataFrame:
-    """A barter that may be accepted writes its four accounts; one whose later checks
-    already fail only reads the two giving accounts to pick its refusal code."""
-    g = F.col("codigo_partida")
-    give = [account_lock(g, F.col("o"), F.col("ro")), account_lock(g, F.col("d"), F.col("rd"))]
-    receive = [account_lock(g, F.col("d"), F.col("ro")), account_lock(g, F.col("o"), F.col("rd"))]
-    writer = F.col("late_code").isNull()
-    keys = F.when(writer, F.array(*give, *receive)).otherwise(F.array(*give))
-    return b.select("seq", F.explode(F.array_distinct(keys)).alias("lock"), writer.alias("writer"))
-
-
-def barter_decide(ready: DataFrame, state: DataFrame) -> DataFrame:
-    """Code ready barters against current stock of the giving accounts."""
-    s = state.select("codigo_partida", "id_pais", "id_recurso", "cantidad")
-    give_o = s.select("codigo_partida", F.col("id_pais").alias("o"), F.col("id_recurso").alias("ro"),
-                      F.col("cantidad").alias("_so"))
-    give_d = s.select("codigo_partida", F.col("id_pais").alias("d"), F.col("id_recurso").alias("rd"),
-                      F.col("cantidad").alias("_sd"))
-    r = ready.join(give_o, ["codigo_partida", "o", "ro"], "left").join(give_d, ["codigo_partida", "d", "rd"], "left")
-    code = F.coalesce(F.col("early_code"), _first_code(
-        (F.col("_so").isNull(), NOT_FOUND), (F.col("_so") < F.col("qo"), ORIGIN_SHORT),
-        (F.col("_sd").isNull(), NOT_FOUND), (F.col("_sd") < F.col("qd"), DESTINATION_SHORT)), F.col("late_code"))
-    return r.withColumn("error_code", code).drop("_so", "_sd")
-
-
 def barter_moves(accepted: DataFrame) -> DataFrame:
     """Four stock changes per accepted barter (origin gives, destination receives, and back)."""
     moves = F.array(
@@ -307,102 +294,67 @@ def trade_records(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, legs
 
 
-def settle_barter_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Decide every barter; returns (decisions, new balances, trade headers, legs)."""
+def barter_demands(t: Ledgers) -> Demands:
+    """Both sides must hold what they give; the receiving accounts open as needed."""
     b = _persist(barter_requests(t))
-    early = b.filter(F.col("early_code").isNotNull()).withColumn("error_code", F.col("early_code"))
-    pending = _persist(b.filter(F.col("early_code").isNull()))
-    touched = barter_moves(pending).select(*ACCOUNT).distinct()
-    state = _persist(t.balances.join(touched, ACCOUNT, "left_semi"))
-    parts = [early]
-    waiting = pending
-    while not waiting.isEmpty():
-        ready = waiting.join(ready_requests(barter_locks(waiting)), "seq", "left_semi")
-        now = _persist(barter_decide(ready, state))
-        parts.append(now)
-        state = _persist(apply_changes(state, barter_moves(now.filter(F.col("error_code").isNull())), t.caps()))
-        # Still waiting: the stored barters minus every stored pass of decisions.
-        decided_ids = reduce(DataFrame.unionByName, [p.select("seq") for p in parts[1:]])
-        waiting = pending.join(decided_ids, "seq", "left_anti")
-    decided = reduce(DataFrame.unionByName, parts)
-    decisions = decided.select("seq", "codigo_partida", F.col("o").alias("id_pais"), "tipo_solicitud",
-                               *_decision(F.col("error_code")))
-    balances = t.balances.join(state.select(*ACCOUNT), ACCOUNT, "left_anti").unionByName(state)
-    headers, legs = trade_records(decided.filter(F.col("error_code").isNull()))
-    return decisions, balances, headers, legs
-
-
-# ---------------------------------------------------------------- all kinds together
+    gives = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(country).alias("id_pais"), F.col(resource).alias("id_recurso"),
+                               F.col(amount).alias("need"), F.lit(NOT_FOUND).alias("missing_code"), F.lit(code).alias("short_code"))
+                      for i, country, resource, amount, code in ((1, "o", "ro", "qo", ORIGIN_SHORT), (2, "d", "rd", "qd", DESTINATION_SHORT))])
+    valid = F.col("early_code").isNull()
+    return Demands(
+        b.select(*_request("o", F.col("early_code"), F.col("late_code"), None, None, None)),
+        b.where(valid).select("seq", "codigo_partida", F.inline(gives)),
+        barter_moves(b.where(valid & F.col("late_code").isNull())).withColumn("opens", F.lit(True)))
 
-def settle_all_requests(t: Ledgers) -> tuple[DataFrame, DataFrame]:
-    """Builds, barters and claims of all games in one arrival order, sharing stock.
 
-    Every kind takes part in the same ordered frontier: builds lock their cost
-    accounts and the (country, type) they would own; claims lock the accounts they
-    credit and the achievement key; barters lock their four accounts. Returns
-    (decisions, new balances)."""
-    builds, lines = build_requests(t)
-    # A build of a type the country already owns in stored data can never be accepted:
-    # it only reads its cost accounts to pick its refusal code.
-    stored = owned_types(t.building_lines).withColumnRenamed("_owned", "_stored")
-    builds = builds.join(stored, ["codigo_partida", "id_pais", "id_construccion_tipo"], "left").withColumn(
-        "_writer", F.col("_has_costs") & F.col("_stored").isNull()).drop("_stored")
-    builds, lines = _persist(builds), _persist(lines)
-    claims = award_claims(t)
-    claim_items = reward_items(claims.filter(F.col("static_code").isNull()).select(
-        "seq", "codigo_partida", "id_pais", "recompensa"))
-    barters = barter_requests(t)
-    g = F.col("codigo_partida")
-    yes = F.lit(True)
-    locks = reduce(DataFrame.unionByName, [
-        lines.join(builds.select("seq", "_writer"), "seq").select(
-            "seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock"), F.col("_writer").alias("writer")),
-        builds.filter(F.col("_has_costs")).select("seq", F.concat_ws(
-            "|", F.lit("t"), g, F.col("id_pais").cast("string"),
-            F.col("id_construccion_tipo").cast("string")).alias("lock"), F.col("_writer").alias("writer")),
-        claim_items.select("seq", account_lock(g, F.col("id_pais"), F.col("id_recurso")).alias("lock"),
-                           yes.alias("writer")),
-        claims.select("seq", F.concat_ws("|", F.lit("l"), g, F.col("id_pais").cast("string"),
-                                         F.col("id_logro").cast("string")).alias("lock"),
-                      (F.col("static_code").isNull() & F.col("_held").isNull()).alias("writer")),
-        barter_locks(barters.filter(F.col("early_code").isNull()))])
-    locks = _persist(locks)
-    kinds = [builds.select("seq"), claims.select("seq"), barters.select("seq")]
-    pending = _persist(reduce(DataFrame.unionByName, kinds))
-    touched = (lines.select(*ACCOUNT).unionByName(claim_items.select(*ACCOUNT))
-               .unionByName(barter_moves(barters).select(*ACCOUNT)).distinct())
-    state = _persist(t.balances.join(touched, ACCOUNT, "left_semi"))
-    owned = _persist(owned_types(t.building_lines))
-    held = _persist(claims.filter(F.col("_held").isNotNull()).select("id_logro", "id_pais", "codigo_partida").distinct())
-    claims, barters = _persist(claims), _persist(barters)
-    parts = []
-    while not pending.isEmpty():
-        live = locks.join(pending, "seq", "left_semi")
-        ready = _persist(pending.join(ready_requests(live), "seq", "left_semi").unionByName(
-            pending.join(live.select("seq").distinct(), "seq", "left_anti")))
-        s_stock = state.withColumnRenamed("cantidad", "stock")
-        b_now = _build_codes(builds.join(ready, "seq", "left_semi"), lines, s_stock, owned)
-        c_now = claims.join(ready, "seq", "left_semi").join(
-            held.withColumn("_h", F.lit(True)), ["id_logro", "id_pais", "codigo_partida"], "left").withColumn(
-            "error_code", F.when(F.col("_h").isNotNull(), F.lit(ALREADY_HELD)).otherwise(F.col("static_code")))
-        t_now = barter_decide(barters.join(ready, "seq", "left_semi"), state)
-        b_now, c_now, t_now = _persist(b_now), _persist(c_now), _persist(t_now)
-        parts += [b_now.select("seq", "codigo_partida", "id_pais", "tipo_solicitud", "error_code"),
-                  c_now.select("seq", "codigo_partida", "id_pais", "tipo_solicitud", "error_code"),
-                  t_now.select("seq", "codigo_partida", F.col("o").alias("id_pais"), "tipo_solicitud", "error_code")]
-        ok = F.col("error_code").isNull()
-        changes = (build_debits(b_now.filter(ok), lines, state)
-                   .unionByName(award_credits(c_now.filter(ok)))
-                   .unionByName(barter_moves(t_now.filter(ok))))
-        state = _persist(apply_changes(state, changes, t.caps()))
-        owned = _persist(owned.unionByName(b_now.filter(ok).select(
-            "codigo_partida", "id_pais", "id_construccion_tipo").withColumn("_owned", F.lit(True))))
-        held = _persist(held.unionByName(c_now.filter(ok).select("id_logro", "id_pais", "codigo_partida")))
-        pending = _persist(pending.join(ready, "seq", "left_anti"))
-    decided = reduce(DataFrame.unionByName, parts)
+# ---------------------------------------------------------------- settlement
+
+DEMANDS = {"construccion": build_demands, "trueque": barter_demands, "logro": award_demands}
+READ = {"codigo_partida": "string", "id_pais": "long", "id_recurso": "long", "slot": "int", "need": "long",
+        "missing_code": "string", "short_code": "string"}
+
+
+def settle_requests(t: Ledgers, kinds: tuple[str, ...] = tuple(DEMANDS)) -> Settlement:
+    """Decide all requests of the given ``kinds`` in one arrival order, on the same stock."""
+    demands = [DEMANDS[kind](t) for kind in kinds]
+    requests, reads, changes = (reduce(DataFrame.unionByName, parts) for parts in zip(*demands))
+    decided, balances = settle(requests, reads, changes, t.balances, t.caps())
     decisions = decided.select("seq", "codigo_partida", "id_pais", "tipo_solicitud", *_decision(F.col("error_code")))
-    balances = t.balances.join(state.select(*ACCOUNT), ACCOUNT, "left_anti").unionByName(state)
-    return decisions, balances
+    accepted = decisions.where(F.col("error_code").isNull()).select("seq")
+    granted = t.requests.join(accepted, "seq", "left_semi")
+    builds, claims = (granted.where(F.col("tipo_solicitud") == kind) for kind in ("construccion", "logro"))
+    headers, legs = trade_records(_sides(granted))
+    return Settlement(decisions, balances, building_records(t, builds) if t.building_lines is not None else builds,
+                      achievement_records(claims), headers, legs)
+
+
+def settle_build_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide every build request; returns (decisions, new balances, new buildings)."""
+    done = settle_requests(t, ("construccion",))
+    return done.decisions, done.balances, done.buildings
+
+
+def settle_barter_requests(t: Ledgers) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Decide every barter; returns (decisions, new balances, trade headers, legs)."""
+    done = settle_requests(t, ("trueque",))
+    return done.decisions, done.balances, done.trades, done.legs
+
+
+def settle_all_requests(t: Ledgers) -> tuple[DataFrame, DataFrame]:
+    """Decide requests of every kind together; returns (decisions, new balances)."""
+    done = settle_requests(t)
+    return done.decisions, done.balances
+
+
+def trade_flows(legs: DataFrame) -> DataFrame:
+    """Who gives what to whom: per game, giving and receiving country and resource, the barters
+    settled and the units that were sent."""
+    sent = legs.where("tipo = 'ENVIO'").select("id_comercio", "codigo_partida", "id_recurso", F.col("id_pais").alias("id_pais_envia"),
+                                               "cantidad")
+    received = legs.where("tipo = 'RECEPCION'").select("id_comercio", "id_recurso", F.col("id_pais").alias("id_pais_recibe"))
+    return sent.join(received, ["id_comercio", "id_recurso"]).groupBy(
+        "codigo_partida", "id_pais_envia", "id_pais_recibe", "id_recurso").agg(
+        F.count("*").alias("trueques"), F.sum("cantidad").alias("unidades"))
 
 
 def request_outcome_summary(*decisions: DataFrame) -> DataFrame:
