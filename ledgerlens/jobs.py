@@ -7,18 +7,23 @@ Jobs that change tables write their outputs under the session's shared work fold
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.operators.settlement import apply_changes
-from ledgerlens.operators.tables import append_rows, output_folder, write_table
+from ledgerlens.operators.tables import append_rows, keyed_delete, materialize, output_folder, write_table
 from ledgerlens.plans import chats as chat_plans
 from ledgerlens.plans import approx, ingest, ledger, production, replay, reports, requests, risk, rounds, validation
 from ledgerlens.streaming import jobs as stream_jobs
 from ledgerlens.plans import messages as msg_plans
 from ledgerlens.sources import Tables
+from ledgerlens.sources.schemas import TABLE_SCHEMAS
+from ledgerlens.sources.state import versions, write_version
+from ledgerlens.sources.tables import read_table
 
 
 # ---------------------------------------------------------------- chat messages
@@ -314,6 +319,15 @@ def _ledgers(t: Tables) -> requests.Ledgers:
         achievements=t.raw("achievements"), memberships=t.raw("memberships"))
 
 
+def _new_buildings(accepted: DataFrame, t: Tables) -> DataFrame:
+    """Accepted builds as rows of the buildings table, under new ids and without lines."""
+    numbered = assign_ids(accepted, t.raw("building_lines"), "id_construccion", ["codigo_partida"], ["seq"])
+    return numbered.select(
+        "id_construccion", "codigo_partida", "id_pais", "id_construccion_tipo", "categoria",
+        F.lit(None).cast("string").alias("tipo_linea"), F.lit(None).cast("long").alias("id_recurso"),
+        F.lit(None).cast("long").alias("cantidad"))
+
+
 def settle_build_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settle builds; writes decisions, new balances and new buildings."""
     t = Tables(spark, data_dir)
@@ -321,11 +335,7 @@ def settle_build_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = output_folder(spark, out_dir, "settle_build_requests")
     decided = write_table(decisions, f"{out}/decisions")
     write_table(balances, f"{out}/balances")
-    buildings = assign_ids(new_buildings, t.raw("building_lines"), "id_construccion", ["codigo_partida"], ["seq"])
-    write_table(buildings.select(
-        "id_construccion", "codigo_partida", "id_pais", "id_construccion_tipo", "categoria",
-        F.lit(None).cast("string").alias("tipo_linea"), F.lit(None).cast("long").alias("id_recurso"),
-        F.lit(None).cast("long").alias("cantidad")), f"{out}/building_lines_new")
+    write_table(_new_buildings(new_buildings, t), f"{out}/building_lines_new")
     return decided.select("seq", "codigo_partida", "id_pais", "status", "error_code")
 
 
@@ -353,15 +363,25 @@ def settle_award_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def settle_all_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Settle every kind of request in one arrival order; writes decisions and balances."""
+    """Settle every kind of request in one arrival order; writes decisions, new balances, new
+    buildings and achievements, trade headers and legs."""
     t = Tables(spark, data_dir)
-    decisions, balances = requests.settle_all_requests(_ledgers(t))
+    done = requests.settle_requests(_ledgers(t))
     out = output_folder(spark, out_dir, "settle_all_requests")
-    decided = write_table(decisions, f"{out}/decisions")
-    write_table(balances, f"{out}/balances")
+    decided = write_table(done.decisions, f"{out}/decisions")
+    write_table(done.balances, f"{out}/balances")
+    write_table(_new_buildings(done.buildings, t), f"{out}/building_lines_new")
+    write_table(done.achievements, f"{out}/achievements_new")
+    write_table(done.trades, f"{out}/trades")
+    write_table(done.legs, f"{out}/trade_legs")
     return decided
 
 
+def trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Barters and units per game, giving country, receiving country and resource."""
+    return requests.trade_flows(requests.settle_requests(_ledgers(Tables(spark, data_dir))).legs)
+
+
 def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and refused requests per game, kind and code, each kind settled alone."""
     ledgers = _ledgers(Tables(spark, data_dir))
@@ -629,6 +649,7 @@ def close_round_stock(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_folder(spark, out_dir, "close_round_stock")
     write_table(stock, f"{out}/balances")
     write_table(countries, f"{out}/countries")
+    write_table(rounds.set_turns(t.raw("games"), rounds.closed_turns(t.rounds())), f"{out}/games")
     return write_table(new_entries, f"{out}/resource_ledger_new")
 
 
@@ -641,6 +662,8 @@ def close_round_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(stock, f"{out}/balances")
     write_table(stamped, f"{out}/rounds")
     write_table(seated, f"{out}/memberships")
+    games = t.raw("games")
+    write_table(rounds.set_turns(games, rounds.following_turns(games, t.rounds())), f"{out}/games")
     return write_table(new_entries, f"{out}/resource_ledger_new")
 
 
@@ -655,6 +678,49 @@ def open_next_round(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return new
 
 
+def play_round(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_key: str | None = None) -> DataFrame:
+    """Play one turn of every game: settle its requests, close the latest round with the
+    stock-style close and open the next one. Returns what happened in each game.
+
+    ``out_dir`` holds the game state (see ``sources.state``). A run goes on from the latest
+    version there, or from the tables in ``data_dir`` if there is none, and adds one version
+    with all changed tables. Any job can read it by taking ``out_dir`` as its data folder.
+    Requests that ``data_dir`` received since then are settled with those still open; decided
+    ones never are again. A scheduler passes a ``run_key`` per turn: when a run is repeated
+    with the same key, it returns the stored result and changes nothing."""
+    out = output_folder(spark, out_dir, "play_round")
+    key = run_key or uuid.uuid4().hex
+    played = [version for version in versions(spark, out) if version.run_key == key]
+    if played:
+        return read_table(spark, played[0].tables["played_rounds"], "played_rounds")
+    arrived = Tables(spark, data_dir)
+    t = Tables(spark, out) if versions(spark, out) else arrived
+    ledgers = _ledgers(t)
+    if t is not arrived:
+        waiting = ledgers.requests.unionByName(arrived.requests()).dropDuplicates(["seq"])
+        ledgers.requests = keyed_delete(waiting, t.raw("request_decisions"), ["seq"])
+    done = requests.settle_requests(ledgers)
+    decisions, stock = materialize(done.decisions, "played-decisions"), materialize(done.balances, "played-stock")
+    stock, entries, countries = rounds.close_round_stock(
+        stock, t.catalog(), t.countries(), t.building_lines(), t.rounds(), t.ledger())
+    stock, entries, countries = (materialize(x, "played-close") for x in (stock, entries, countries))
+    opened = materialize(rounds.open_next_round(t.rounds()), "played-opening")
+    version = write_version(
+        spark, out, t.version, key,
+        changed={"balances": _like(stock, "balances"), "countries": _like(countries, "countries"),
+                 "games": rounds.set_turns(t.raw("games"), rounds.closed_turns(t.rounds())),
+                 "game_requests": keyed_delete(ledgers.requests, decisions, ["seq"]),
+                 "played_rounds": rounds.played_rounds(t.rounds(), decisions, stock, entries, countries, opened)},
+        added={"resource_ledger": _like(entries, "resource_ledger"), "rounds": _like(opened, "rounds"),
+               "building_lines": _new_buildings(done.buildings, t), "achievements": done.achievements,
+               "request_decisions": decisions, "trades": done.trades, "trade_legs": done.legs})
+    return read_table(spark, version.tables["played_rounds"], "played_rounds")
+
+
+def _like(rows: DataFrame, table: str) -> DataFrame:
+    return rows.select(*TABLE_SCHEMAS[table].names)
+
+
 def cascade_delete_game(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         game: str = "PARTIDA_LIGA_ABIERTA") -> DataFrame:
     """Delete one game and its dependent rows unless cost, upkeep or yield lines block it."""

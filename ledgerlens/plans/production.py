@@ -142,14 +142,12 @@ def cap_balances(balances: DataFrame, ledger: DataFrame, rounds: DataFrame, cata
         F.count("*").alias("n_cambios"), F.bool_or("clamped").alias("recortado"))
 
 
-def flag_overproduction(ledger: DataFrame, balances: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Flag entries that produced above their resource's limit ('S' plus a remark);
-    other producing entries with a null flag become 'N'."""
+def flagged(entries: DataFrame, balances: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``entries`` with the flag and the remark of overproduction: one that produced above its
+    resource's limit gets 'S' and a note, other producing ones with a null flag 'N'."""
     limits = catalog.select("id_recurso", "codigo_partida", "limite_produccion").dropDuplicates(
         ["id_recurso", "codigo_partida"])
     limits = limits.join(balances.select(*ACCOUNT).distinct(), ["id_recurso", "codigo_partida"])
-    e = unique_entries(ledger, *ACCOUNT, "unidades_producidas", "produccion_suspendida",
-                       "observacion").join(limits, ACCOUNT, "left")
     checked = (F.col("unidades_producidas") > 0) & F.col("limite_produccion").isNotNull()
     over = checked & (F.col("unidades_producidas") > F.col("limite_produccion"))
     flag = (F.when(over, F.lit("S"))
@@ -157,7 +155,14 @@ def flag_overproduction(ledger: DataFrame, balances: DataFrame, catalog: DataFra
             .otherwise(F.col("produccion_suspendida")))
     note = F.when(over, F.concat(F.coalesce("observacion", F.lit("")), F.lit(OVERPRODUCTION_NOTE))
                   ).otherwise(F.col("observacion"))
-    return e.select("id_consumo_registro", flag.alias("produccion_suspendida"), note.alias("observacion"))
+    return entries.join(limits, ACCOUNT, "left").withColumns(
+        {"produccion_suspendida": flag, "observacion": note}).select(*entries.columns)
+
+
+def flag_overproduction(ledger: DataFrame, balances: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Flag and remark of every stored entry (see ``flagged``)."""
+    entries = unique_entries(ledger, *ACCOUNT, "unidades_producidas", "produccion_suspendida", "observacion")
+    return flagged(entries, balances, catalog).select("id_consumo_registro", "produccion_suspendida", "observacion")
 
 
 NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"

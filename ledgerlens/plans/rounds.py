@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import is_checkpoint
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.operators.settlement import apply_changes
-from ledgerlens.operators.tables import materialize
+from ledgerlens.operators.tables import keyed_update, materialize
 from ledgerlens.plans import ledger as L
 from ledgerlens.plans import production as P
 
@@ -156,7 +156,7 @@ def close_round_stock(balances: DataFrame, catalog: DataFrame, countries: DataFr
     eliminated = L.counter_elimination(c.join(at_cp, ["codigo_partida", "id_pais"], "left_semi")).filter("cambiado")
     c = c.join(eliminated.select("codigo_partida", "id_pais", F.col("estado").alias("_e")),
                ["codigo_partida", "id_pais"], "left").withColumn("estado", F.coalesce("_e", "estado")).drop("_e")
-    new_entries = reduce(DataFrame.unionByName, logged)
+    new_entries = P.flagged(reduce(DataFrame.unionByName, logged), stock, catalog)
     return stock, number_entries(new_entries, ledger), c
 
 
@@ -193,7 +193,43 @@ def close_round_audit(balances: DataFrame, catalog: DataFrame, countries: DataFr
                           ["codigo_partida", "id_ronda"], "left").withColumn(
         "fecha_fin", F.when(F.col("_closing"), now.cast("timestamp_ntz")).otherwise(F.col("fecha_fin"))).drop("_closing")
     seated = memberships.join(out.select("codigo_partida", "id_pais"), ["codigo_partida", "id_pais"], "left_anti")
-    return stock, number_entries(logged, ledger), stamped.select(*rounds.columns), seated
+    return stock, number_entries(P.flagged(logged, stock, catalog), ledger), stamped.select(*rounds.columns), seated
+
+
+def set_turns(games: DataFrame, turns: DataFrame) -> DataFrame:
+    """``games`` with their current turn taken from ``turns`` (codigo_partida, turno); games
+    without one there keep theirs."""
+    return keyed_update(games, turns.where("turno is not null"), ["codigo_partida"], {"turno_actual": F.col("turno").cast("int")})
+
+
+def closed_turns(rounds: DataFrame) -> DataFrame:
+    """The stock-style close sets a game's turn to the number of the closed round."""
+    return L.latest_rounds(rounds).select("codigo_partida", F.col("numero").alias("turno"))
+
+
+def following_turns(games: DataFrame, rounds: DataFrame) -> DataFrame:
+    """The audit-style close adds one to a game's turn, where no turn counts as 0."""
+    return games.join(rounds.select("codigo_partida").distinct(), "codigo_partida", "left_semi").select(
+        "codigo_partida", (F.coalesce("turno_actual", F.lit(0)) + 1).alias("turno"))
+
+
+def played_rounds(rounds: DataFrame, decisions: DataFrame, balances: DataFrame, entries: DataFrame, countries: DataFrame,
+                  opened: DataFrame) -> DataFrame:
+    """What one turn did in each game: the closed round, requests by outcome, stock and debt
+    after the close, countries still in play, and the number of the new round."""
+    game = "codigo_partida"
+    parts = [
+        decisions.groupBy(game).agg(F.count_if(F.col("status") == "ACCEPTED").alias("aceptadas"),
+                                    F.count_if(F.col("status") == "REJECTED").alias("rechazadas")),
+        balances.groupBy(game).agg(F.sum("cantidad").alias("saldo_total")),
+        entries.groupBy(game).agg(F.sum("deuda_generada").alias("deuda")),
+        countries.dropDuplicates([game, "id_pais"]).groupBy(game).agg(F.count_if(F.col("estado") == "ACTIVO").alias("activos"))]
+    result = L.latest_rounds(rounds).select(game, "numero")
+    for part in parts:
+        result = result.join(part, game, "left")
+    counts = ["aceptadas", "rechazadas", "saldo_total", "deuda", "activos"]
+    return result.join(opened.select(game, F.col("numero").alias("numero_nuevo")), game).select(
+        game, "numero", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts], "numero_nuevo")
 
 
 def open_next_round(rounds: DataFrame, now: F.Column | None = None) -> DataFrame:

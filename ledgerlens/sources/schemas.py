@@ -66,6 +66,23 @@ RESOURCE_LEDGER = _struct(
     ("deuda_generada", L), ("produccion_suspendida", S), ("produccion_disminuida", S),
     ("observacion", S), ("tipo_registro", S), ("id_origen", L))
 
+GAMES = _struct(("codigo_partida", S), ("fecha_creacion", NTZ), ("turno_actual", I), ("nombre", S))
+
+# Tables that only settlements and rounds write.
+REQUEST_DECISIONS = _struct(
+    ("seq", L), ("codigo_partida", S), ("id_pais", L), ("tipo_solicitud", S), ("status", S), ("error_code", S))
+
+TRADES = _struct(
+    ("id_comercio", L), ("codigo_partida", S), ("tipo_comercio", S), ("id_pais_origen", L), ("id_pais_destino", L),
+    ("id_medio_transporte", L), ("id_pais_responsable", L), ("fecha", NTZ))
+
+TRADE_LEGS = _struct(
+    ("id_comercio", L), ("codigo_partida", S), ("id_recurso", L), ("id_pais", L), ("tipo", S), ("cantidad", L))
+
+PLAYED_ROUNDS = _struct(
+    ("codigo_partida", S), ("numero", I), ("aceptadas", L), ("rechazadas", L), ("saldo_total", L), ("deuda", L),
+    ("activos", L), ("numero_nuevo", I))
+
 TRADE_ITEM = _struct(
     ("id_recurso", L), ("nombre", S), ("cantidad", L), ("valor_estimado", L),
     ("transporte", S))
@@ -119,7 +136,14 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "resource_ledger": RESOURCE_LEDGER,
     "messages": MESSAGE_SCHEMA,
     "chats": CHAT_SCHEMA,
+    "games": GAMES,
+    "request_decisions": REQUEST_DECISIONS,
+    "trades": TRADES,
+    "trade_legs": TRADE_LEGS,
+    "played_rounds": PLAYED_ROUNDS,
 }
+# Those that a folder of delivered tables has.
+STORED_TABLES = [name for name in TABLE_SCHEMAS if name not in ("request_decisions", "trades", "trade_legs", "played_rounds")]
 
 # Key columns of each table; rows sharing a key are exact copies in clean data.
 TABLE_KEYS: dict[str, list[str]] = {
@@ -132,6 +156,7 @@ TABLE_KEYS: dict[str, list[str]] = {
     "transports": ["id_medio_transporte"],
     "resource_ledger": ["id_consumo_registro"],
     "game_requests": ["seq"],
+    "games": ["codigo_partida"],
     "messages": ["_id"],
     "chats": ["_id"],
 }
