@@ -414,6 +414,30 @@ def ingest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return ingest.message_columns(typed)
 
 
+def ingest_message_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write exported JSON messages as a typed message table, and unreadable texts with their
+    line to the quarantine."""
+    found, unreadable = ingest.exported_messages(Tables(spark, data_dir).raw("message_export"))
+    out = output_folder(spark, out_dir, "ingest_message_export")
+    write_table(unreadable, f"{out}/quarantine")
+    typed = write_table(found, f"{out}/messages")
+    return ingest.message_columns(typed, F.col("contenido.texto").alias("mensaje"))
+
+
+def ingest_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 now: str = "2027-01-01 00:00:00") -> DataFrame:
+    """Write users, players and administrators from registrations that arrived as text, and the
+    refused lines with their reason. ``now`` is the date of registrations without one."""
+    admitted, refused = ingest.admitted_users(Tables(spark, data_dir).raw("user_rows"), F.lit(now))
+    out = output_folder(spark, out_dir, "ingest_users")
+    write_table(refused, f"{out}/quarantine")
+    users = write_table(admitted, f"{out}/_admitted").select(*TABLE_SCHEMAS["user_rows"].names)
+    write_table(users.drop("linea", "rol"), f"{out}/users")
+    write_table(users.where("rol = 'jugador'").select("alias"), f"{out}/players")
+    write_table(users.where("rol = 'administrador'").select("alias"), f"{out}/administrators")
+    return users
+
+
 def ingest_chats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the typed chat table and return chats with participant counts."""
     chats = Tables(spark, data_dir).raw("chats")

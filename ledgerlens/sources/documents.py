@@ -8,6 +8,8 @@ wrappers are removed with built-in column expressions, so parsing stays in the J
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, TimestampType
@@ -40,7 +42,7 @@ def _unwrap(col: Column, dtype: DataType, name: str = "") -> Column:
     if isinstance(dtype, ArrayType):
         return F.transform(col, lambda x: _unwrap(x, dtype.elementType))
     if isinstance(dtype, TimestampType):
-        return F.to_timestamp(col.getField(DATE))
+        return F.try_to_timestamp(col.getField(DATE))
     if name in _WRAPPED_IDS:
         # Declared as text, an {"$oid": ...} object arrives as its JSON text.
         wrapped = F.regexp_extract(col, r'"\$oid"\s*:\s*"([^"]*)"', 1)
@@ -53,6 +55,29 @@ def unwrap_documents(raw: DataFrame, typed: StructType) -> DataFrame:
     return raw.select(*[_unwrap(F.col(f.name), f.dataType, f.name).alias(f.name) for f in typed.fields])
 
 
+def readable(text: Column, *texts: str) -> Column:
+    """Whether all of ``text`` is one JSON object that has text at the paths ``texts``, such as
+    ``chat_id`` or ``_id["$oid"]``.
+
+    A parser stops after the first value and would miss what follows it. Between brackets, the
+    whole text must be the only element of an array. Objects that repeat a key don't count."""
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(whole, path, "variant"))
+    checks = [kind("$[0]").startswith("OBJECT"), F.try_variant_get(whole, "$[1]", "variant").isNull(),
+              *[kind(f"$[0].{path}") == "STRING" for path in texts]]
+    return F.coalesce(reduce(Column.__and__, checks), F.lit(False))
+
+
+def text_at(text: Column, path: str) -> Column:
+    """The text at ``path`` of a JSON object, or null."""
+    return F.try_variant_get(F.try_parse_json(text), f"$.{path}", "string")
+
+
+def parse_documents(rows: DataFrame, text: str, typed: StructType) -> DataFrame:
+    """Typed documents from a column of extended-JSON texts."""
+    return unwrap_documents(rows.select(F.from_json(text, raw_schema(typed)).alias("d")).select("d.*"), typed)
+
+
 def read_documents(spark: SparkSession, path: str, typed: StructType, multiline: bool = False) -> DataFrame:
     """Read extended-JSON documents (JSON Lines, or one array per file with
     ``multiline``) into the typed schema; fields may be missing or null."""

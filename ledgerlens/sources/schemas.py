@@ -68,6 +68,13 @@ RESOURCE_LEDGER = _struct(
 
 GAMES = _struct(("codigo_partida", S), ("fecha_creacion", NTZ), ("turno_actual", I), ("nombre", S))
 
+# Deliveries as text: registrations with one field per column, and messages as JSON documents.
+USER_ROWS = _struct(
+    ("linea", L), ("alias", S), ("nombre", S), ("correo_electronico", S), ("fecha_registro", S), ("nacionalidad", S),
+    ("telefono", S), ("genero", S), ("rol", S))
+
+MESSAGE_EXPORT = _struct(("linea", L), ("documento", S))
+
 # Tables that only settlements and rounds write.
 REQUEST_DECISIONS = _struct(
     ("seq", L), ("codigo_partida", S), ("id_pais", L), ("tipo_solicitud", S), ("status", S), ("error_code", S))
@@ -137,6 +144,8 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "messages": MESSAGE_SCHEMA,
     "chats": CHAT_SCHEMA,
     "games": GAMES,
+    "user_rows": USER_ROWS,
+    "message_export": MESSAGE_EXPORT,
     "request_decisions": REQUEST_DECISIONS,
     "trades": TRADES,
     "trade_legs": TRADE_LEGS,
