@@ -4,6 +4,9 @@ Only whole documents are labelled, so this is multiple-instance learning: a docu
 toxic if at least one of its sentences is. Each sentence gets a probability from its
 words, and noisy-or combines them. Training pushes the label through that combination to
 the sentences, which is why the model can name them afterwards.
+
+Long texts must not be toxic for their length alone. So only sentences with a telling word
+carry any risk, and of those that are probably harmless, a score counts the worst one only.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ STEMS = (4, 6)
 # documents.
 LEAST_DOCUMENTS = 5
 LEAST_EXCESS = 6.0
+# Sentences with a smaller probability don't add up.
+HARMLESS = 0.3
 SENTENCE_ENDS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
 
@@ -53,7 +58,10 @@ class SentenceModel:
     bias: float
 
     def sentence_scores(self, words: np.ndarray, sentence: np.ndarray, n: int) -> np.ndarray:
-        return np.bincount(sentence, self.weights[words], n) + self.bias
+        """Log-odds of each sentence; minus infinity for those without a telling word."""
+        weights = self.weights[words]
+        told = np.bincount(sentence, weights != 0, n) > 0
+        return np.where(told, np.bincount(sentence, weights, n) + self.bias, -np.inf)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -67,6 +75,7 @@ def fit(words: np.ndarray, sentence: np.ndarray, document: np.ndarray, label: np
     model = SentenceModel(np.zeros(FEATURES), -5.0)
     if not len(words) or label.min() == label.max():
         return model
+    model.weights[words] = 1e-9  # marks the telling words
     share = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean())) / len(label)
     first, second = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
@@ -151,13 +160,16 @@ def score(docs: DataFrame, model: SentenceModel, offending: float = 0.5) -> Data
             for part in slices(batch.column(1)):
                 words, sentence, text, starts = sentence_words(part)
                 z, n = own.sentence_scores(words, sentence, len(text)), part.last - part.first
-                scores = -np.expm1(np.bincount(text, -np.logaddexp(0, z), n))
                 found = [[] for _ in range(n)]
                 p = _sigmoid(z)
+                weak, safe = p < HARMLESS, -np.logaddexp(0, z)
+                worst = np.zeros(n)
+                np.minimum.at(worst, text[weak], safe[weak])
+                scores = -np.expm1(np.bincount(text, np.where(weak, 0, safe), n) + worst)
                 for i in np.flatnonzero(p >= offending):
                     found[text[i]].append({"text": _sentence(part, starts[i]), "score": float(p[i])})
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, n), pa.array(np.clip(scores, 0, 1)),
+                    [batch.column(0).slice(part.first, n), pa.array(np.clip(scores, 0, 1) + 0.0),
                      pa.array(found, pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64())])))],
                     names=["doc_id", "score", "sentences"])
 
