@@ -26,7 +26,9 @@ CORE = 0.75
 ROUNDS = 3
 # Median of the squared distance in five normal dimensions; a group's own is scaled to it.
 NORMAL_MEDIAN = 4.351
-LEAST_GROUP = 100
+# Tables with one row of figures for each group are copied to all tasks up to so many groups
+# (about 300 bytes each). Beyond that, no group is large enough to fill a task.
+MOST_COPIED = 50_000
 BIN = 0.02
 
 
@@ -104,18 +106,20 @@ def _fit(core: DataFrame) -> DataFrame:
 def robust_distances(rows: DataFrame) -> DataFrame:
     """Add ``distance`` to rows of VECTOR and ``group``: the Mahalanobis distance by the
     group's minimum covariance determinant, scaled so that normal data would fit."""
+    groups = rows.select("group").distinct().count()
+    near_rows = F.broadcast if groups <= MOST_COPIED else lambda table: table
     start = None
     for a in VECTOR:
         middle = quantile(rows, F.col(a), 0.5).withColumnRenamed("q", f"q_{a}")
         start = middle if start is None else start.join(middle, "group")
     near = sum((F.pow((F.col(a) - F.col(f"q_{a}")) / STEPS[a], 2) for a in VECTOR), F.lit(0.0))
-    measured = rows.join(start, "group").withColumn("d", near)
+    measured = rows.join(near_rows(start), "group").withColumn("d", near)
     for _ in range(ROUNDS):
         limit = quantile(measured, F.log1p("d"), CORE)
-        fit = _fit(measured.join(limit, "group").where(F.log1p("d") <= F.col("q")))
-        measured = rows.join(fit, "group").withColumn("d", _distance())
+        fit = _fit(measured.join(near_rows(limit), "group").where(F.log1p("d") <= F.col("q")))
+        measured = rows.join(near_rows(fit), "group").withColumn("d", _distance())
     middle = quantile(measured, F.log1p("d"), 0.5)
-    return measured.join(middle, "group").select(
+    return measured.join(near_rows(middle), "group").select(
         *rows.columns, F.sqrt(F.col("d") * NORMAL_MEDIAN / F.greatest(F.expm1("q"), F.lit(NORMAL_MEDIAN / 4))).alias("distance"))
 
 
@@ -124,9 +128,9 @@ def judge_quality(docs: DataFrame, limit: float = 12.0) -> DataFrame:
 
     A document fails without further look if it has fewer than 50 words or if more than
     half of them lie in repeated three-word windows. The others are rejected when their
-    distance from the centre of their language and source exceeds ``limit``. Sources with
-    fewer than LEAST_GROUP such documents are judged by their language, and those of
-    smaller languages all together.
+    distance from the centre of their language and source exceeds ``limit``. That holds for
+    groups of any size: no spread is taken to be smaller than STEPS, so in a small group only
+    documents far from all others are rejected, and a single one is kept.
 
     ``docs`` needs doc_id, text, lang and source; other columns are ignored. Returns one
     row per input row: doc_id, the statistics, base_failed, distance (null for failed ones)
@@ -134,17 +138,8 @@ def judge_quality(docs: DataFrame, limit: float = 12.0) -> DataFrame:
     counts as one of its own. Repeated rows are judged alike."""
     rows = stored(vectors(text_statistics(docs)).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))), "statistics")
-    fine = rows.where("not base_failed")
-    sizes = fine.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    of_language = sizes.groupBy("lang").agg(
-        F.sum(F.when(F.col("n") < LEAST_GROUP, F.col("n")).otherwise(0)).alias("rest"))
-    groups = (sizes.alias("s").join(of_language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
-              .select(F.col("s.lang").alias("g_lang"), F.col("s.source").alias("g_source"),
-                      F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("s.lang", "s.source")))
-                      .when(F.col("rest") >= LEAST_GROUP, F.to_json(F.struct("s.lang"))).otherwise("").alias("group")))
-    grouped = fine.join(groups, fine["lang"].eqNullSafe(F.col("g_lang")) & fine["source"].eqNullSafe(F.col("g_source"))) \
-        .drop("g_lang", "g_source")
-    judged = robust_distances(stored(grouped, "outlier-vectors")).withColumn("kept", F.col("distance") <= limit)
+    grouped = rows.where("not base_failed").withColumn("group", F.to_json(F.struct("lang", "source")))
+    judged = robust_distances(grouped).withColumn("kept", F.col("distance") <= limit)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(*columns, "distance", "kept").unionByName(
         rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
