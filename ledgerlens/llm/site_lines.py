@@ -18,7 +18,7 @@ HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 def page_text(html: Column) -> Column:
     """The text of a page, one line for each block; entities stay as they are."""
     shown = F.regexp_replace(F.regexp_replace(html, HIDDEN, " "), LINE_TAGS, "\n")
-    return F.regexp_replace(shown, r"<[^>]*>", "")
+    return F.regexp_replace(shown, r"</?[A-Za-z][^>]*>|<[!?][^>]*>", "")
 
 
 def page_host(url: Column) -> Column:
@@ -27,11 +27,11 @@ def page_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = 0.1, least_pages: int = 5,
+def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = 0.1, by_chance: float = 1.6,
                     first_by: str | None = None) -> DataFrame:
-    """Drop every line that more than ``ratio`` of its site's pages have, if those are at
-    least ``least_pages``. Fewer are enough on a small site, if they are two or more and most
-    of its pages.
+    """Drop every line that more than ``ratio`` of its site's pages have, and ``by_chance`` pages
+    besides. That matters on small sites only, where two pages can share a line by chance: it
+    takes three of four pages, four of 20 and 12 of 100.
 
     Lines are compared without the white space around them; blank ones stay. Returns all
     rows and columns of ``pages``, with what is left of the text in ``text``. Null and empty
@@ -52,9 +52,8 @@ def drop_site_lines(pages: DataFrame, site: str, text: str, ratio: float = 0.1,
     counts = keyed.groupBy("site", "key").agg(F.count("*").alias("n"), F.min("page").alias("page"))
     # The null key stands for the page itself, so its count is the size of the site.
     sizes = counts.where("key is null").select(F.col("site").alias("whole"), F.col("n").alias("pages"))
-    share = F.when(F.col("n") >= least_pages, F.lit(ratio)).otherwise(F.lit(max(ratio, 0.5)))
     common = (counts.where("key is not null and n >= 2")
-              .join(sizes, F.col("site").eqNullSafe(F.col("whole"))).where(F.col("n") > share * F.col("pages"))
+              .join(sizes, F.col("site").eqNullSafe(F.col("whole"))).where(F.col("n") > ratio * F.col("pages") + by_chance)
               .groupBy("whole").agg(F.collect_list("key").alias("common"),
                                     F.collect_list(F.xxhash64("key", "page")).alias("firsts")))
     stays = f"not array_contains(common, {line})"
