@@ -17,7 +17,7 @@ from ledgerlens.operators.ids import assign_ids
 from ledgerlens.operators.settlement import apply_changes
 from ledgerlens.operators.tables import append_rows, keyed_delete, materialize, output_folder, write_table
 from ledgerlens.plans import chats as chat_plans
-from ledgerlens.plans import approx, ingest, ledger, production, replay, reports, requests, risk, rounds, validation
+from ledgerlens.plans import approx, conduct, ingest, ledger, production, replay, reports, requests, risk, rounds, validation
 from ledgerlens.streaming import jobs as stream_jobs
 from ledgerlens.plans import messages as msg_plans
 from ledgerlens.sources import Tables
@@ -304,6 +304,11 @@ def game_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.game_overview(t.raw("countries"), t.raw("rounds"), t.raw("memberships"), t.raw("messages"))
 
 
+def chat_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return conduct.chat_rule_violations(t.raw("messages"), t.raw("chats"))
+
+
 def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.player_activity(t.raw("memberships"), t.raw("messages"), t.raw("countries"),
