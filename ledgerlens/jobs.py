@@ -766,6 +766,18 @@ def cascade_delete_game(spark: SparkSession, data_dir: str, out_dir: str | None
     return counts.select("tabla", estado.alias("estado"), filas.alias("filas"))
 
 
+def delete_eliminated_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete eliminated countries with their dependent rows, unless some block it; writes every
+    table without the deleted rows and returns the counts per country."""
+    t = Tables(spark, data_dir)
+    names = ["countries", *{ref.table: None for ref in rounds.OF_COUNTRY}]
+    report, left = rounds.delete_eliminated_countries({name: t.raw(name) for name in names})
+    out = output_folder(spark, out_dir, "delete_eliminated_countries")
+    for name in names:
+        write_table(left[name], f"{out}/{name}")
+    return write_table(report, f"{out}/report")
+
+
 def replay_round_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay all rounds of every game from opening stock; writes the rebuilt log and
     returns it."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_checkpoint
+from ledgerlens.operators.cascade import Reference, delete_with_dependants
 from ledgerlens.operators.ids import assign_ids
 from ledgerlens.operators.settlement import apply_changes
 from ledgerlens.operators.tables import keyed_update, materialize
@@ -241,6 +242,28 @@ def open_next_round(rounds: DataFrame, now: F.Column | None = None) -> DataFrame
                            F.lit(None).cast("timestamp_ntz").alias("fecha_fin"))
 
 
+# What depends on a country. Its accounts, achievements and buildings go with it, and so do the
+# ledger entries of its accounts; seated players and the cost lines of its buildings block.
+COUNTRY, ENTRY = ("codigo_partida", "id_pais"), ("id_consumo_registro",)
+OF_COUNTRY = [
+    Reference("miembros", "memberships", "countries", COUNTRY, ("alias", "codigo_partida"), blocks=True),
+    Reference("lineas", "building_lines", "countries", COUNTRY, ("id_construccion", "tipo_linea", "id_recurso", "cantidad"),
+              blocks=True, where="tipo_linea is not null"),
+    Reference("cuentas", "balances", "countries", COUNTRY, tuple(ACCOUNT)),
+    Reference("logros", "achievements", "countries", COUNTRY, ("id_logro", "id_pais", "codigo_partida")),
+    Reference("construcciones", "building_lines", "countries", COUNTRY, ("id_construccion",)),
+    Reference("asientos", "resource_ledger", "cuentas", tuple(ACCOUNT), ENTRY)]
+
+
+def delete_eliminated_countries(tables: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete countries in state ELIMINADO with what depends on them; returns the counts for
+    each and the tables that are left."""
+    roots = tables["countries"].where("estado = 'ELIMINADO'").select(*COUNTRY).distinct()
+    report, left = delete_with_dependants(tables, "countries", roots, OF_COUNTRY)
+    result = F.when(F.col("blocked"), "BLOQUEADO").otherwise("BORRADO").alias("resultado")
+    return report.select(*COUNTRY, result, *[ref.name for ref in OF_COUNTRY]), left
+
+
 CASCADE_TABLES = ["countries", "resource_catalog", "rounds", "memberships", "achievements", "balances",
                   "resource_ledger", "building_lines"]
 
