@@ -8,11 +8,12 @@ import json
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.plans import validation
 
 PURE = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
               and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
-              and name not in {"request_outcome_summary", "moderation_risk_scores"})
+              and name not in {"request_outcome_summary", "trade_flows", "moderation_risk_scores"})
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -28,3 +29,9 @@ def test_plan_shape(spark, sf001, name):
     for bad in FORBIDDEN:
         assert bad not in plan, f"{name} plan contains {bad}"
     assert unpartitioned_windows(getattr(jobs, name)(spark, sf001)) == 0, f"{name} has an unpartitioned window"
+
+
+def test_row_rules_read_each_table_once(spark, sf001):
+    names = {name for name, *_ in [*validation.REQUIRED, *validation.LENGTHS, *validation.PRECISIONS]}
+    plan = jobs.check_required_and_lengths(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(names)

@@ -62,6 +62,12 @@ def test_rows_that_differ_in_the_place_of_a_null_are_distinct(spark):
     assert nested.distintas == 2
 
 
+def test_nested_times_that_differ_by_a_microsecond_are_distinct(spark):
+    rows = spark.sql("SELECT 1 AS id, named_struct('t', timestamp'2026-01-01 00:00:00.000001') AS s "
+                     "UNION ALL SELECT 1, named_struct('t', timestamp'2026-01-01 00:00:00.000002')")
+    assert repeated_keys_of(key_fingerprints(rows, "t", ["id"])).first().distintas == 2
+
+
 def test_audit_close_unseats_countries_on_a_long_streak(spark, sf001, tmp_path):
     folder = f"{os.path.dirname(sf001)}/sf0.001"
     entries = jobs.close_round_audit(spark, folder, str(tmp_path))
