@@ -90,7 +90,7 @@ def close_round_stock(balances: DataFrame, catalog: DataFrame, countries: DataFr
     in_play = lambda df: df.join(active, ["codigo_partida", "id_pais"], "left_semi")
     logged = []
 
-    base = in_play(P.base_production(stock, catalog, countries))
+    base = materialize(in_play(P.base_production(stock, catalog, countries)), "round-base")
     stock = materialize(apply_changes(stock, changes_of(base, F.col("credito"), 1), caps), "round-close")
     logged.append(entries(base.join(closing, "codigo_partida"), "base", produced=F.col("credito")))
 
@@ -133,7 +133,9 @@ def close_round_stock(balances: DataFrame, catalog: DataFrame, countries: DataFr
             acc = acc.withColumn("_o", origin).join(earlier, [*ACCOUNT, "_n", "_o"], "left")
         debt = F.when(F.col("gap") > 0, F.col("gap") + F.round(F.coalesce("_prev", F.lit(0)).cast("decimal(30,0)")
                                                                 * F.lit(Decimal("1.5")), 0)).otherwise(0)
-        acc = acc.withColumn("deuda", debt.cast("long")).withColumn("_step", F.lit(step))
+        # Stock, log and counters all follow from these rows.
+        acc = materialize(acc.withColumn("deuda", debt.cast("long")).withColumn("_step", F.lit(step)).select(
+            *ACCOUNT, "id_ronda", "usado", "deuda", "_step"), "round-settled")
         settled = acc.select(*ACCOUNT, "id_ronda", "usado", "deuda", "_step", origin.alias("id_origen"))
         settlements.append(settled)
         logged.append(entries(settled, kind, consumed=F.col("usado"), debt=F.col("deuda"), origin=F.col("id_origen")))
@@ -157,7 +159,7 @@ def close_round_stock(balances: DataFrame, catalog: DataFrame, countries: DataFr
     eliminated = L.counter_elimination(c.join(at_cp, ["codigo_partida", "id_pais"], "left_semi")).filter("cambiado")
     c = c.join(eliminated.select("codigo_partida", "id_pais", F.col("estado").alias("_e")),
                ["codigo_partida", "id_pais"], "left").withColumn("estado", F.coalesce("_e", "estado")).drop("_e")
-    new_entries = P.flagged(reduce(DataFrame.unionByName, logged), stock, catalog)
+    new_entries = materialize(P.flagged(reduce(DataFrame.unionByName, logged), stock, catalog), "round-entries")
     return stock, number_entries(new_entries, ledger), c
 
 
