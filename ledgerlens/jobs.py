@@ -17,7 +17,8 @@ from ledgerlens.operators.ids import assign_ids
 from ledgerlens.operators.settlement import apply_changes
 from ledgerlens.operators.tables import append_rows, keyed_delete, materialize, output_folder, write_table
 from ledgerlens.plans import chats as chat_plans
-from ledgerlens.plans import approx, conduct, ingest, ledger, production, replay, reports, requests, risk, rounds, validation
+from ledgerlens.plans import (approx, conduct, ingest, ledger, negotiation, people, production, replay, reports, requests,
+                              risk, rounds, validation)
 from ledgerlens.streaming import jobs as stream_jobs
 from ledgerlens.plans import messages as msg_plans
 from ledgerlens.sources import Tables
@@ -177,6 +178,11 @@ def staple_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.staple_shortfall(t.raw("resource_ledger"), t.rounds(), t.balances(), t.countries(), t.catalog())
 
 
+def debt_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ledger.debt_restatements(t.raw("resource_ledger"), t.rounds(), t.balances(), t.countries(), t.catalog())
+
+
 def debt_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ledger.debt_streak(t.raw("resource_ledger"), t.rounds())
@@ -309,6 +315,16 @@ def chat_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return conduct.chat_rule_violations(t.raw("messages"), t.raw("chats"))
 
 
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return people.linked_accounts(t.raw("user_rows"), t.memberships())
+
+
+def proposal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return negotiation.proposal_outcomes(t.raw("messages"), t.memberships(), t.raw("game_requests"), t.rounds())
+
+
 def player_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.player_activity(t.raw("memberships"), t.raw("messages"), t.raw("countries"),

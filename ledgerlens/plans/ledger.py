@@ -135,6 +135,56 @@ def staple_shortfall(ledger: DataFrame, rounds: DataFrame, balances: DataFrame,
                     "id_recurso", "consumo", F.round(gap * F.lit(rate), 0).cast("long").alias("deuda"))
 
 
+def staple_minimums(catalog: DataFrame) -> DataFrame:
+    """Per game, the resources of which each account must consume a minimum in ten rounds:
+    ``concepto`` ('pbn', 'alimento' or 'energia'), ``id_recurso`` and ``minimo``."""
+    pbn = catalog.where("tipo_recurso = 'pbn'").select(
+        "codigo_partida", F.lit("pbn").alias("concepto"), "id_recurso", F.lit(PBN_MINIMUM).alias("minimo")).distinct()
+    staples = classify_staples(catalog)
+    for name, minimum in (("alimento", FOOD_MINIMUM), ("energia", ENERGY_MINIMUM)):
+        pbn = pbn.unionByName(staples.where(F.col(name).isNotNull()).select(
+            "codigo_partida", F.lit(name).alias("concepto"), F.col(name).alias("id_recurso"), F.lit(minimum).alias("minimo")))
+    return pbn
+
+
+def first_later_entries(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per game and checkpoint n, the lowest id among entries of rounds after n: whatever has a
+    higher id arrived when n had closed. Null where no later round has entries."""
+    numbers = rounds.where("numero > 0").select("id_ronda", "codigo_partida", checkpoint_of("numero").alias("checkpoint"))
+    first = (ledger.select("codigo_partida", "id_ronda", "id_consumo_registro").join(numbers, ["id_ronda", "codigo_partida"])
+             .groupBy("codigo_partida", "checkpoint").agg(F.min("id_consumo_registro").alias("first")))
+    later = Window.partitionBy("codigo_partida").orderBy("checkpoint").rowsBetween(1, Window.unboundedFollowing)
+    return first.select("codigo_partida", "checkpoint", F.min("first").over(later).alias("closed_by"))
+
+
+def debt_restatements(ledger: DataFrame, rounds: DataFrame, balances: DataFrame, countries: DataFrame,
+                      catalog: DataFrame, rate: Decimal = DEBT_RATE) -> DataFrame:
+    """Shortfall debts that changed because consumption arrived after their checkpoint closed:
+    the debt as it stood then, as it is now, and the units that came late.
+
+    Only late consumption can change a debt, so accounts are looked up for the few windows
+    that have some, not for every country and checkpoint."""
+    entries = numbered_entries(ledger.where("id_recurso is not null"), rounds, "id_pais", "id_recurso", "unidades_consumidas")
+    late = F.when(F.col("id_consumo_registro") > F.col("closed_by"), F.col("unidades_consumidas")).otherwise(0)
+    windows = (entries.where("numero > 0").withColumn("checkpoint", checkpoint_of("numero"))
+               .join(first_later_entries(ledger, rounds), ["codigo_partida", "checkpoint"])
+               .groupBy(*ACCOUNT, "checkpoint")
+               .agg(F.sum("unidades_consumidas").alias("ahora"), F.sum(late).alias("unidades_tardias"))
+               .where("unidades_tardias != 0"))
+
+    def debt(consumed):
+        gap = F.greatest(F.col("minimo") - consumed, F.lit(0)).cast("decimal(30,0)")
+        return F.round(gap * F.lit(rate), 0).cast("long")
+
+    return (windows.join(staple_minimums(catalog), ["codigo_partida", "id_recurso"])
+            .join(checkpoints(rounds), ["codigo_partida", "checkpoint"], "left_semi")
+            .join(balances, ACCOUNT, "left_semi").join(countries, COUNTRY, "left_semi")
+            .select("codigo_partida", F.col("checkpoint").cast("int"), "id_pais", "concepto", "id_recurso",
+                    F.col("unidades_tardias").cast("long"), debt(F.col("ahora") - F.col("unidades_tardias")).alias("deuda_cierre"),
+                    debt(F.col("ahora")).alias("deuda_actual"))
+            .where("deuda_cierre != deuda_actual"))
+
+
 def checkpoint_values(entries: DataFrame) -> DataFrame:
     """Per account and checkpoint with entries: the largest debt logged there."""
     e = entries.filter(F.col("id_recurso").isNotNull() & is_checkpoint("numero"))

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["resource_catalog", "rounds", "countries", "balances", "memberships", "achievements",
-          "building_lines", "transports", "game_requests", "resource_ledger", "messages", "chats"]
+          "building_lines", "transports", "game_requests", "resource_ledger", "messages", "chats", "user_rows"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
