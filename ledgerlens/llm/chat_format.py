@@ -1,10 +1,9 @@
 """Cut conversations into training windows of a bounded size.
 
-Turns are laid end to end by the prefix sums of their tokens. A window takes the turns
-that lie between two multiples of the budget; a turn that crosses one has a window of its
-own. No window depends on the one before it, so very long conversations are cut in
-parallel. Each window repeats the system turn and some history; the loss mask covers an
-assistant turn only in the window that it belongs to.
+Turns are laid end to end by the prefix sums of their tokens. Each window repeats the
+system turn and some history, which count towards the budget, and takes as many new turns
+as still fit. Every CHUNK turns a new window begins, so very long conversations are cut in
+parallel. The loss mask covers an assistant turn only in the window that it belongs to.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from ledgerlens.llm.byte_bpe import token_counts
 from ledgerlens.llm.jobs import ranks_file
 from ledgerlens.llm.storage import stored
 
-START, END = "<|im_start|>", "<|im_end|>\n"
+START, END, BREAK = "<|im_start|>", "<|im_end|>\n", "<|br|>"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 CHUNK = 256
 
@@ -37,7 +36,7 @@ def unescape(text: str) -> str:
 
 
 def _head(role: Column) -> Column:
-    return F.concat(F.lit(START), F.translate(escape(role), "\n", " "), F.lit("\n"))
+    return F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
 
 
 def laid_out(conversations: DataFrame, ranks_path: str) -> DataFrame:
@@ -60,35 +59,58 @@ def laid_out(conversations: DataFrame, ranks_path: str) -> DataFrame:
     inside = Window.partitionBy("conv", "chunk").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     return (turns.withColumn("upto", F.sum("tokens").over(inside)).withColumn("at", F.count("*").over(inside) - 1)
             .join(before, F.col("conv").eqNullSafe(F.col("b_conv")) & (F.col("chunk") == F.col("b_chunk")))
-            .select("conv", "role", "text", (F.col("at") + F.col("n")).alias("at"),
+            .select("conv", "role", "text", "tokens", (F.col("at") + F.col("n")).alias("at"),
                     (F.col("sum") + F.col("upto") - F.col("tokens")).alias("start"), (F.col("sum") + F.col("upto")).alias("stop")))
 
 
+# Where windows begin: a turn that no longer fits into the room opens the next one.
+_FIRSTS = """aggregate(sizes, struct(0L as used, cast(array() as array<bigint>) as firsts),
+    (a, x) -> if(size(a.firsts) > 0 and a.used + x.tokens <= room, struct(a.used + x.tokens as used, a.firsts as firsts),
+        struct(x.tokens as used, concat(a.firsts, array(x.at)) as firsts)), a -> a.firsts)"""
+
+
+def fill_windows(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """``turns`` with their window, named by the number of its first turn, and the tokens of the
+    conversation's system turn."""
+    system = turns.where("at = 0 and role = 'system'").select(F.col("conv").alias("of"), F.col("tokens").alias("system"))
+    chunk = F.floor(F.col("at") / CHUNK)
+    firsts = (turns.groupBy("conv", chunk.alias("f_chunk")).agg(F.sort_array(F.collect_list(F.struct("at", "tokens"))).alias("sizes"))
+              .join(system, F.col("conv").eqNullSafe(F.col("of")), "left")
+              .select(F.col("conv").alias("f_conv"), "f_chunk", "sizes", F.coalesce("system", F.lit(0)).alias("system"))
+              .withColumn("room", budget - history - F.col("system"))
+              .select("f_conv", "f_chunk", "system", F.expr(_FIRSTS).alias("firsts")))
+    return (turns.join(firsts, F.col("conv").eqNullSafe(F.col("f_conv")) & (chunk == F.col("f_chunk")))
+            .withColumn("window", F.expr("array_max(filter(firsts, x -> x <= at))")).drop("f_conv", "f_chunk", "firsts"))
+
+
 def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 256,
                    ranks_path: str | None = None) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) as windows of whole turns.
 
     Returns conv_id, window (rising within a conversation), text, n_repeated (turns at the
     start that only give context) and loss (spans of characters to train on: the text of
-    each assistant turn, once). A window has at most ``budget`` tokens of its own, unless
-    one turn has more, then up to ``history`` tokens of earlier turns and the system turn if
-    the conversation begins with one. Null texts and roles are empty; turns without a
+    each assistant turn, once). A window has at most ``budget`` tokens in all: the system turn
+    if the conversation begins with one, up to ``history`` tokens of earlier turns, and its own
+    turns. Only a turn that has no room beside the system turn exceeds that; it stands alone
+    with it. Null texts and roles are empty; turns without a
     number come first, and ones with the same number follow role and text. Repeated rows
     are turns of their own, rows without conv_id one conversation.
 
     Tokens are those of the vocabulary in ``ranks_path``, else the library's own. It has no
     special tokens, so the template's control strings count with all their parts."""
-    turns = laid_out(conversations, ranks_path or ranks_file()).withColumn(
-        "window", F.floor(F.col("start") / budget) + F.floor((F.col("stop") - 1) / budget))
-    starts = turns.groupBy("conv", "window").agg(F.min("start").alias("first")).where("first > 0")
+    turns = stored(fill_windows(laid_out(conversations, ranks_path or ranks_file()), budget, history), "chat-windows")
+    spare = budget - F.max("system") - F.sum("tokens")
+    starts = turns.groupBy("conv", "window").agg(
+        F.min("start").alias("first"), F.greatest(F.least(F.lit(history), spare), F.lit(0)).alias("history")).where("first > 0")
     system = turns.where("at = 0 and role = 'system'").select(F.col("conv").alias("of"), "role", "text", "at")
     kept = starts.join(system, F.col("conv").eqNullSafe(F.col("of"))).select("conv", "window", "at", "role", "text")
     # A turn that starts at most ``history`` tokens before a window lies in one of two cells.
-    cell = F.floor(F.col("first") / history)
-    near = starts.select(F.col("conv").alias("of"), "window", "first", F.explode(F.array(cell - 1, cell)).alias("cell"))
+    width = max(history, 1)
+    cell = F.floor(F.col("first") / width)
+    near = starts.select(F.col("conv").alias("of"), "window", "first", "history", F.explode(F.array(cell - 1, cell)).alias("cell"))
     recent = (turns.drop("window").where("not (at = 0 and role = 'system')").join(
-        near, F.col("conv").eqNullSafe(F.col("of")) & (F.floor(F.col("start") / history) == F.col("cell")))
-        .where((F.col("stop") <= F.col("first")) & (F.col("start") >= F.col("first") - history))
+        near, F.col("conv").eqNullSafe(F.col("of")) & (F.floor(F.col("start") / width) == F.col("cell")))
+        .where((F.col("stop") <= F.col("first")) & (F.col("start") >= F.col("first") - F.col("history")))
         .select("conv", "window", "at", "role", "text"))
     context = kept.unionByName(recent).withColumn("own", F.lit(False))
     pieces = turns.select("conv", "window", "at", "role", "text", F.lit(True).alias("own")).unionByName(context)
@@ -124,7 +146,7 @@ def read_back(windows: DataFrame) -> DataFrame:
                 turns = TURN.findall(row["text"])[row["n_repeated"]:]
                 state[0] += len(turns)
                 for role, text in turns:
-                    state[1].update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+                    state[1].update(f"{unescape(role.replace(BREAK, chr(10)))}\n{unescape(text)}\n".encode())
                 for span in row["loss"]:
                     text = unescape(row["text"][span["start"]:span["start"] + span["count"]])
                     state[2] += len(text)
