@@ -2,9 +2,8 @@
 
 Templates of common notices are indexed by position: each is posted under its rarest
 words, by their frequency in the corpus, with their places in it. Where a document has
-such a word, the two places say where the notice would start. Rare words that agree on a
-start make a candidate, which counts if it has the template's key phrase and enough of
-its other words.
+such a word, the two places say where the notice would start. Where two rare words agree on
+a start, the notice counts if it has the template's key phrase and enough of its other words.
 """
 
 from __future__ import annotations
@@ -33,10 +32,14 @@ TEMPLATES = [
     ("cc-by-sa-4.0", "cc by sa 4 0", "licensed under cc by sa 4 0"),
     ("mpl-2.0", "mozilla public license",
      "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("isc", "permission to use copy modify and or distribute this software",
+     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("unlicense", "free and unencumbered software",
+     "this is free and unencumbered software released into the public domain"),
 ]
 
 # Headings and short forms that name a licence and its version, so that nothing around them
-# matters. With "gnu" they leave out the Lesser and the Affero licence.
+# matters. "gnu" tells the General licence from the Lesser and the Affero one.
 NAMES = {
     "mit": ["mit license"],
     "apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license"],
@@ -47,10 +50,24 @@ NAMES = {
     "cc-by-nc-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0"],
     "cc-by-sa-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0"],
     "mpl-2.0": ["mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license 2 0"],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license", "gnu lgpl"],
+    "lgpl-2.1": ["lesser general public license version 2 1", "lesser general public license v2 1", "lgplv2 1"],
+    "lgpl-3.0": ["lesser general public license version 3", "lesser general public license v3", "lgplv3"],
+    "agpl-3.0": ["gnu affero general public license", "gnu agpl", "agplv3"],
+    "isc": ["isc license"],
 }
 TEMPLATES += [(label, name, name) for label, names in NAMES.items() for name in names]
 
+# Identifiers that follow "SPDX-License-Identifier:" in source files. Endings like "-only" or
+# "-or-later" do not matter.
+SPDX = ["mit", "isc", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0",
+        "agpl-3.0", "mpl-2.0", "cc-by-4.0", "cc-by-nc-4.0", "cc-by-sa-4.0", "unlicense"]
+for identifier in SPDX:
+    line = "spdx license identifier " + identifier.replace("-", " ").replace(".", " ")
+    TEMPLATES.append(("bsd" if identifier.startswith("bsd") else identifier, line, line))
+
 RARE_WORDS = 3
+AGREEING = 2
 LEAST_COVERAGE = 0.75
 
 
@@ -85,13 +102,15 @@ def find_notices(docs: DataFrame) -> DataFrame:
     near = (texts.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
             .join(F.broadcast(index), "word", "left").where("place is not null or at = 0 or at is null")
             .select("doc_id", F.size("words").alias("n_words"), "notice", (F.col("at") - F.col("place")).alias("start"),
-                    F.expr(f"slice(words, greatest(at - place, 0) + 1, {longest})").alias("context")).distinct())
-    # The distinct rows are few. Templates are compared only now: a lambda above would keep
+                    F.expr(f"slice(words, greatest(at - place, 0) + 1, {longest})").alias("context"))
+            .groupBy("doc_id", "n_words", "notice", "start", "context").agg(F.count("*").alias("agreeing")))
+    # The grouped rows are few. Templates are compared only now: a lambda above would keep
     # Spark from fusing the join with the explode, and copy all words for each of them.
     same = F.expr("size(filter(zip_with(template, context, (x, y) -> x <=> y and x is not null), s -> s))")
     return (near.join(F.broadcast(notices(docs.sparkSession)), "notice", "left")
             .withColumn("coverage", same / F.size("template"))
-            .withColumn("held", (F.col("start") >= 0) & F.expr("slice(context, key_at + 1, size(key)) = key")
+            .withColumn("held", (F.col("start") >= 0) & (F.col("agreeing") >= F.least(F.lit(AGREEING), F.size("template")))
+                        & F.expr("slice(context, key_at + 1, size(key)) = key")
                         & (F.col("coverage") >= LEAST_COVERAGE))
             .select("doc_id", "n_words", F.when(F.col("held"), F.struct("label", "base", "start", "coverage")).alias("notice")))
 
