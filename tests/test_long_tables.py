@@ -1,5 +1,8 @@
 """Steps over the longest tables take no more memory or shuffles as these grow."""
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.constraints import key_fingerprints, repeated_keys_of
 from ledgerlens.plans import ledger as L
 from ledgerlens.plans import rounds as R
 
@@ -7,6 +10,13 @@ ENTRY = ("id_consumo_registro long, codigo_partida string, id_pais long, id_recu
          "id_origen long, unidades_consumidas long, unidades_producidas long, deuda_generada long")
 
 
+def test_keys_are_checked_in_tasks_of_limited_size(spark):
+    rows = spark.range(2_600_000).select(F.when(F.col("id") < 3, 0).otherwise(F.col("id")).alias("id"))
+    found = repeated_keys_of(key_fingerprints(rows, "t", ["id"]))
+    assert found.rdd.getNumPartitions() == 11
+    assert [tuple(r) for r in found.collect()] == [("t", "0", 3, 1)]
+
+
 def _entries(spark):
     """Made-up entries of one account, each stored twice."""
     rows = [(1, "g", 1, 1, 1, "consumo", 1, 5, 0, 7), (2, "g", 1, 1, 1, "consumo", 2, 6, 0, 3), (3, "g", 1, 1, 1, "pbn", None, 0, 9, 0),
