@@ -50,3 +50,5 @@ def test_audit_close_shuffles_the_ledger_once(spark):
     assert found == [(True, "consumo_pbn", 0, 2984), (True, "deuda_sin_cuenta", 0, 4500), (True, "deuda_sin_cuenta", 0, 7500),
                      (True, "pbn", 10_000, 0), (True, "produccion_construccion", 4, 0)]
     assert stock.first().cantidad == 10_054
+    numbered = entries.where("tipo_registro = 'deuda_sin_cuenta'").orderBy("id_consumo_registro")
+    assert [r.deuda_generada for r in numbered.collect()] == [4500, 7500]
